@@ -1,0 +1,21 @@
+"""Row counts observed while a DataFrame is written."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+
+
+def observed_rows(obs: Observation, df: DataFrame) -> int:
+    """Rows seen by ``obs`` during the write of ``df``.
+
+    When adaptive execution proves the input empty it replaces the plan and the metrics
+    are never reported; the count is then taken directly (and is cheap, as the plan is
+    empty).
+    """
+    try:
+        got = obs.get
+        if "rows" in got:
+            return int(got["rows"])
+    except Exception:
+        pass
+    return df.count()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.model import GROUP_LOG
+from vaultline.plans.observe import observed_rows
 from vaultline.sources.delimited import accepted_rows, parse_delimited, rejected_lines
 from vaultline.sources.landing import group_log_lines
 
@@ -48,8 +49,11 @@ def refresh_staging(
     parsed = parse_group_log(lines, on_overlong=on_overlong, skip_header=skip_header)
     accepted = accepted_rows(parsed, GROUP_LOG, keep=())
     rejected = rejected_lines(parsed, keep=("file_name",))
-    seen_accepted = Observation("staging")
-    seen_rejected = Observation("rejects")
+    seen_accepted = Observation()
+    seen_rejected = Observation()
     accepted.observe(seen_accepted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(paths.staging)
     rejected.observe(seen_rejected, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(paths.rejects)
-    return {STAGING_TABLE: seen_accepted.get["rows"], REJECT_TABLE: seen_rejected.get["rows"]}
+    return {
+        STAGING_TABLE: observed_rows(seen_accepted, accepted),
+        REJECT_TABLE: observed_rows(seen_rejected, rejected),
+    }

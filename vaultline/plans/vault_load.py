@@ -23,6 +23,7 @@ from vaultline.functions.audit import DEFAULT_SOURCE
 from vaultline.functions.keys import hash_key
 from vaultline.model import H_GROUPS, H_USERS, L_USER_GROUP, LOG_COLUMNS, S_AUTH_HISTORY, ddl
 from vaultline.operators import vault as V
+from vaultline.plans.observe import observed_rows
 from vaultline.plans.tables import read_parquet_or_empty, read_table, table_path, write_by_batch, write_table
 
 QUARANTINE_TABLE = "quarantine"
@@ -39,7 +40,7 @@ class UnresolvedRowsError(RuntimeError):
 
 
 def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    obs = Observation()
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
@@ -92,10 +93,10 @@ def refresh_vault(
     for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY):
         df, obs = _count(tables[spec.name], spec.name)
         write_table(df, root, spec, "overwrite")
-        written[spec.name] = obs.get["rows"]
+        written[spec.name] = observed_rows(obs, tables[spec.name])
     df, obs = _count(tables[QUARANTINE_TABLE], QUARANTINE_TABLE)
     df.write.mode("overwrite").parquet(table_path(root, QUARANTINE_TABLE))
-    written[QUARANTINE_TABLE] = obs.get["rows"]
+    written[QUARANTINE_TABLE] = observed_rows(obs, tables[QUARANTINE_TABLE])
     return written
 
 
@@ -159,7 +160,7 @@ def load_incremental(
     for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY):
         df, obs = _count(new_rows[spec.name], spec.name)
         write_table(df, root, spec, "append")
-        added[spec.name] = obs.get["rows"]
+        added[spec.name] = observed_rows(obs, new_rows[spec.name])
     write_by_batch(V.quarantine_rows(log.select(*LOG_COLUMNS), known), table_path(root, QUARANTINE_TABLE), batch_id)
     still_held = V.quarantine_rows(candidates, known)
     added[QUARANTINE_TABLE] = still_held.count()
