@@ -51,10 +51,13 @@ def group_log_lines(lines: DataFrame) -> DataFrame:
     return select_feeds(lines, (GROUP_LOG_FEED,)).drop("feed")
 
 
-def object_paths(base: str, feeds: Iterable[str] = FEEDS) -> list[str]:
-    """Glob patterns of the objects of each feed under ``base``."""
+def object_paths(base: str, feeds: Iterable[str] = FEEDS) -> str:
+    """One glob pattern matching the objects of all ``feeds`` under ``base``.
+
+    A single pattern lets a feed with no object yet match nothing instead of failing.
+    """
     base = base.rstrip("/")
-    return [f"{base}/{feed}_*.csv" for feed in feeds]
+    return f"{base}/{{{','.join(feeds)}}}_*.csv"
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
