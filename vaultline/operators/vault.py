@@ -89,8 +89,14 @@ def hub_groups(
 
 
 def _resolved(distinct_rows: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Rows whose group key is among ``known_keys`` (which holds each key once).
+
+    An inner join against the distinct key set means the same as a semi join, but the
+    optimizer does not push it below the preceding ``distinct``: the log is reduced to
+    distinct rows before any row is shuffled by group key.
+    """
     keyed = distinct_rows.withColumn("hk_group_id", hash_key("group_id"))
-    return keyed.join(known_keys, "hk_group_id", "left_semi")
+    return keyed.join(known_keys.select("hk_group_id"), "hk_group_id", "inner")
 
 
 def link_rows(

@@ -13,6 +13,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,9 +112,10 @@ def compact_by_age(
     plan reads would delete it first. ``rebalance`` splits large periods (old years hold
     the most rows) into several files.
     """
-    target = path.rstrip("/")
+    target = _normalized(path)
     for f in df.inputFiles():
-        if f.rstrip("/").startswith(target + "/") or f.rstrip("/") == target:
+        source = _normalized(f)
+        if source == target or source.startswith(target + "/"):
             raise ValueError(f"compaction target {path} overlaps its input {f}")
     shaped = with_period(df, ts_column, as_of, months, years).drop("tier")
     (
@@ -125,6 +128,15 @@ def compact_by_age(
     )
 
 
+def _normalized(path: str) -> str:
+    """A path without a ``file:`` scheme, redundant slashes or a trailing slash."""
+    parsed = urlparse(path)
+    clean = posixpath.normpath(parsed.path) if parsed.path else ""
+    if parsed.scheme in ("", "file"):
+        return clean
+    return f"{parsed.scheme}://{parsed.netloc}{clean}"
+
+
 def period_counts(
     spark: SparkSession, path: str, as_of: dt.date, months: int = 3, years: int = 2
 ) -> DataFrame:
