@@ -1,8 +1,8 @@
 """Load jobs that write: staging refresh, vault rebuilds, incremental and batched loads.
 
 Each job writes into a new folder under the session's shared work folder (see
-:mod:`vaultline.config`) and returns a report. Table sizes are read back from what was
-written, so a report never describes data that is not stored.
+:mod:`vaultline.config`) and returns a report. Table sizes are the row counts observed
+while writing, so a report costs no extra pass over the stored tables.
 """
 
 from __future__ import annotations
@@ -16,13 +16,10 @@ from vaultline.config import fresh_folder
 from vaultline.jobs.ingest import parsed_group_log_sql as _parsed_sql
 from vaultline.jobs.common import REPORT_LOAD_DT, REPORT_LOAD_SRC, read
 from vaultline.jobs.vault import group_log
-from vaultline.model import LOG_COLUMNS, VAULT
-from vaultline.operators import checks as C
+from vaultline.model import LOG_COLUMNS
 from vaultline.operators import vault as V
-from vaultline.plans.staging import REJECT_TABLE, STAGING_TABLE, StagingPaths, refresh_staging
-from vaultline.plans.tables import read_table, table_path
+from vaultline.plans.staging import StagingPaths, refresh_staging
 from vaultline.plans.vault_load import (
-    QUARANTINE_TABLE,
     REPORT_NAMES,
     UnresolvedRowsError,
     load_in_batches,
@@ -31,27 +28,24 @@ from vaultline.plans.vault_load import (
 )
 
 
-def stored_vault_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the four vault tables and the quarantine table stored under ``root``."""
-    tables = {spec.name: read_table(spark, root, spec) for spec in VAULT}
-    tables[QUARANTINE_TABLE] = spark.read.parquet(table_path(root, QUARANTINE_TABLE))
-    return C.row_counts(tables)
+def counts_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """``table_name, row_count`` from the row counts observed while the tables were written."""
+    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "table_name string, row_count bigint")
 
 
 def stage_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace staging and rejects from the group-log landing lines; report both sizes."""
     paths = StagingPaths.under(fresh_folder(spark, "staging"))
-    refresh_staging(spark, read(spark, tables_dir, "landing_lines"), paths)
-    return C.row_counts(
-        {STAGING_TABLE: spark.read.parquet(paths.staging), REJECT_TABLE: spark.read.parquet(paths.rejects)}
-    )
+    return counts_report(spark, refresh_staging(spark, read(spark, tables_dir, "landing_lines"), paths))
 
 
 def vault_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the vault from staging, quarantining unresolved rows; report table sizes."""
     root = fresh_folder(spark, "vault")
-    refresh_vault(spark, group_log(spark, tables_dir), root, REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="quarantine")
-    return stored_vault_counts(spark, root)
+    counts = refresh_vault(
+        spark, group_log(spark, tables_dir), root, REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="quarantine"
+    )
+    return counts_report(spark, counts)
 
 
 def vault_refresh_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,13 +67,10 @@ def stage_and_vault_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging refresh, then a full vault rebuild from the staging just written."""
     root = fresh_folder(spark, "warehouse")
     paths = StagingPaths.under(root)
-    refresh_staging(spark, read(spark, tables_dir, "landing_lines"), paths)
+    counts = refresh_staging(spark, read(spark, tables_dir, "landing_lines"), paths)
     staged = spark.read.parquet(paths.staging).select(*LOG_COLUMNS)
-    refresh_vault(spark, staged, root, REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="quarantine")
-    staging_counts = C.row_counts(
-        {STAGING_TABLE: spark.read.parquet(paths.staging), REJECT_TABLE: spark.read.parquet(paths.rejects)}
-    )
-    return staging_counts.unionByName(stored_vault_counts(spark, root))
+    counts.update(refresh_vault(spark, staged, root, REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="quarantine"))
+    return counts_report(spark, counts)
 
 
 def incremental_load_report(

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,31 +141,41 @@ def load_incremental(
     still unresolved after this batch, held ones included.
     """
     existing = read_vault(spark, root)
-    held = held_rows(spark, root, batch_id, existing[S_AUTH_HISTORY.name])
-    candidates = log.select(*LOG_COLUMNS).unionByName(held)
-    known = V.known_group_keys(log, existing[H_GROUPS.name]).checkpoint()
-
-    new_rows = {
-        H_USERS.name: V.new_by_key(V.hub_users(log, load_dt, load_src), existing[H_USERS.name], "hk_user_id"),
-        H_GROUPS.name: V.new_by_key(V.hub_groups(log, load_dt, load_src), existing[H_GROUPS.name], "hk_group_id"),
-        L_USER_GROUP.name: V.new_by_key(
-            V.link_rows(candidates, known, load_dt, load_src),
-            existing[L_USER_GROUP.name],
-            "hk_l_user_group_activity",
-        ),
-        S_AUTH_HISTORY.name: V.new_satellite_rows(
-            V.satellite_rows(candidates, known, load_dt, load_src), existing[S_AUTH_HISTORY.name]
-        ),
-    }
-    added: dict[str, int] = {}
-    for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY):
-        df, obs = _count(new_rows[spec.name], spec.name)
-        write_table(df, root, spec, "append")
-        added[spec.name] = observed_rows(obs, new_rows[spec.name])
-    write_by_batch(V.quarantine_rows(log.select(*LOG_COLUMNS), known), table_path(root, QUARANTINE_TABLE), batch_id)
-    still_held = V.quarantine_rows(candidates, known)
-    added[QUARANTINE_TABLE] = still_held.count()
-    return added
+    # The batch is read by six sub-plans and the held rows by three; keep both for the
+    # length of this load (a lost block is recomputed from its lineage).
+    batch = log.select(*LOG_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    held = held_rows(spark, root, batch_id, existing[S_AUTH_HISTORY.name]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        candidates = batch.unionByName(held)
+        known = V.known_group_keys(batch, existing[H_GROUPS.name]).checkpoint()
+        new_rows = {
+            H_USERS.name: V.new_by_key(V.hub_users(batch, load_dt, load_src), existing[H_USERS.name], "hk_user_id"),
+            H_GROUPS.name: V.new_by_key(
+                V.hub_groups(batch, load_dt, load_src), existing[H_GROUPS.name], "hk_group_id"
+            ),
+            L_USER_GROUP.name: V.new_by_key(
+                V.link_rows(candidates, known, load_dt, load_src),
+                existing[L_USER_GROUP.name],
+                "hk_l_user_group_activity",
+            ),
+            S_AUTH_HISTORY.name: V.new_satellite_rows(
+                V.satellite_rows(candidates, known, load_dt, load_src), existing[S_AUTH_HISTORY.name]
+            ),
+        }
+        added: dict[str, int] = {}
+        for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY):
+            df, obs = _count(new_rows[spec.name], spec.name)
+            write_table(df, root, spec, "append")
+            added[spec.name] = observed_rows(obs, new_rows[spec.name])
+        unresolved = V.quarantine_rows(batch, known)
+        df, obs = _count(unresolved, QUARANTINE_TABLE)
+        write_by_batch(df, table_path(root, QUARANTINE_TABLE), batch_id)
+        # Rows still held: this batch's unresolved rows plus held rows that stay unresolved.
+        added[QUARANTINE_TABLE] = observed_rows(obs, unresolved) + V.quarantine_rows(held, known).count()
+        return added
+    finally:
+        batch.unpersist()
+        held.unpersist()
 
 
 def stored_counts(spark: SparkSession, root: str) -> dict[str, int]:
