@@ -55,7 +55,7 @@ def csv_load_header_skip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_load_reject_overlong(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of each group-log line when over-long events are refused as ``too_long``."""
     parsed = parse_group_log(landing(spark, tables_dir), on_overlong="reject")
-    return parsed.select("file_name", "line_no", "reason", "event")
+    return parsed.select("file_name", "line_no", "reason", F.when(F.col("reason").isNull(), F.col("event")).alias("event"))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

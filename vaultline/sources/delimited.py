@@ -41,13 +41,18 @@ REASONS = (
 )
 
 # \z is the very end of the text; $ would also match before a trailing line break.
-INTEGER_PATTERN = r"^-?[0-9]+\z"
+# Field patterns without anchors; \z is the very end of the text ($ would also match
+# before a trailing line break).
+INTEGER_BODY = r"-?[0-9]+"
 # Date, space or 'T', time with hours 00-23, optional 1-6 fraction digits. Calendar
 # validity (30 February, year 0) is checked after the pattern.
-TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])[ T]"
-    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
+TIMESTAMP_BODY = (
+    r"[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])[ T]"
+    r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 )
+BOOLEAN_BODY = r"(?i:true|false)"
+INTEGER_PATTERN = "^" + INTEGER_BODY + r"\z"
+TIMESTAMP_PATTERN = "^" + TIMESTAMP_BODY + r"\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 STATUS_ACCEPTED = "accepted"
@@ -79,6 +84,47 @@ def _boolean_ok(raw: Column) -> Column:
     return raw.isNull() | F.lower(raw).isin("true", "false")
 
 
+def _line_pattern(spec: DelimitedSpec) -> str:
+    """One pattern for the whole line: right field count and every field's form."""
+    delim = "\\Q" + spec.delimiter + "\\E"
+    other = "[^" + spec.delimiter.replace("\\", "\\\\").replace("]", "\\]") + "]"
+    parts = []
+    for f in spec.fields:
+        if f.kind == "bigint":
+            body = INTEGER_BODY
+        elif f.kind == "timestamp":
+            body = TIMESTAMP_BODY
+        elif f.kind == "boolean":
+            body = BOOLEAN_BODY
+        elif f.name == spec.free_text:
+            body = "(?s:.+)"
+        else:
+            body = other + "+"
+        parts.append(body if f.required else f"(?:{body})?")
+    return "^" + delim.join(parts) + r"\z"
+
+
+def _accepted(line: Column, raw: dict[str, Column], spec: DelimitedSpec, reject_long: bool) -> Column:
+    """True exactly when no rule refuses the line; cheap enough to run inside a filter.
+
+    One pattern checks the field count and the form of every field; only the checks a
+    pattern cannot express (64-bit range, calendar validity, length) look at fields.
+    """
+    checks = [line.rlike(_line_pattern(spec))]
+    for f in spec.fields:
+        value = raw[f.name]
+        if f.kind == "bigint":
+            checks.append(value.isNull() | value.try_cast("bigint").isNotNull())
+        elif f.kind == "timestamp":
+            checks.append(
+                value.isNull()
+                | (_timestamp_value(value).isNotNull() & (F.substring(value, 1, 4) != F.lit("0000")))
+            )
+        elif reject_long and f.max_length is not None:
+            checks.append(value.isNull() | (F.length(value) <= f.max_length))
+    return _all(checks)
+
+
 def _absorb_free_text(parts: Column, spec: DelimitedSpec) -> tuple[Column, Column]:
     """Re-join the pieces of the free-text field; a line needs at least all fields."""
     n = len(spec.fields)
@@ -113,7 +159,7 @@ def parse_delimited(
     ``lines`` carries at least ``line_col``; other columns (object name, line number)
     pass through. With ``skip_header`` a first line (``line_no`` 1) equal to the spec's
     header, after one leading byte-order mark, gets status ``header`` and is neither
-    accepted nor rejected. Typed fields are NULL on rejected lines.
+    accepted nor rejected. Typed fields are meaningful on accepted lines only.
     """
     if on_overlong not in ("truncate", "reject"):
         raise ValueError("on_overlong must be 'truncate' or 'reject'")
@@ -155,16 +201,16 @@ def parse_delimited(
         is_header = (F.col("line_no") == F.lit(1)) & (
             F.regexp_replace(F.col(line_col), "^" + BYTE_ORDER_MARK, "") == F.lit(spec.header)
         )
-
+    ok = _accepted(F.col(line_col), raw, spec, on_overlong == "reject")
+    # status is what filters use: it needs only the cheap predicate. The first failing
+    # rule is worked out for refused lines alone.
     annotated = lines.withColumns(
         {
-            "reason": F.when(~is_header, reason),
             "status": F.when(is_header, F.lit(STATUS_HEADER))
-            .when(reason.isNull(), F.lit(STATUS_ACCEPTED))
+            .when(ok, F.lit(STATUS_ACCEPTED))
             .otherwise(F.lit(STATUS_REJECTED)),
         }
-    )
-    accepted = F.col("status") == F.lit(STATUS_ACCEPTED)
+    ).withColumn("reason", F.when(F.col("status") == F.lit(STATUS_REJECTED), reason))
     typed = {}
     for f in spec.fields:
         value = raw[f.name]
@@ -176,7 +222,7 @@ def parse_delimited(
             value = F.lower(value) == F.lit("true")
         elif f.max_length is not None:
             value = F.substring(value, 1, f.max_length)
-        typed[f.name] = F.when(accepted, value)
+        typed[f.name] = value
     return annotated.withColumns(typed)
 
 
