@@ -134,3 +134,27 @@ def test_ordered_batches_match_brute_force(spark, scratch, small_tables):
             want[3],
             want[4],
         )
+
+
+def test_small_batch_probes_stored_tables_without_shuffling_them(spark, scratch):
+    from vaultline.model import S_AUTH_HISTORY
+    from vaultline.operators import vault as V
+    from vaultline.plans.tables import partition_column, read_table
+
+    refresh_vault(spark, _log(spark, LOG), scratch, LOAD_DT, on_unresolved="quarantine")
+    stored_users = read_vault(spark, scratch)["h_users"]
+    batch = _log(spark, [(1, 99, None, "add", T(2024, 1, 9))])
+    new_users = V.new_by_key_probing(V.hub_users(batch, LOAD_DT), stored_users, "hk_user_id")
+    plan = new_users._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert [r.user_id for r in new_users.collect()] == [99]
+
+    stored_sat = read_table(spark, scratch, S_AUTH_HISTORY, with_partition=True)
+    known = V.known_group_keys(batch, read_vault(spark, scratch)["h_groups"])
+    candidates = V.satellite_rows(batch, known, LOAD_DT)
+    fresh = V.new_satellite_rows_pruned(
+        candidates, stored_sat, date_column=partition_column(S_AUTH_HISTORY), dates=[dt.date(2024, 1, 9)], probe=True
+    )
+    sat_plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in sat_plan and "2024-01-09" in sat_plan
+    assert fresh.count() == 1

@@ -28,6 +28,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.config import broadcast_limit_bytes
 from vaultline.functions.audit import DEFAULT_SOURCE, with_audit
 from vaultline.functions.keys import hash_key
 from vaultline.model import CREATE_EVENT, LOG_COLUMNS, SATELLITE_PAYLOAD
@@ -169,3 +170,57 @@ def new_satellite_rows(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     target = existing.select(*[F.col(c).alias(f"_t_{c}") for c in SATELLITE_PAYLOAD])
     cond = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in SATELLITE_PAYLOAD]
     return candidates.join(target, cond, "left_anti")
+
+
+# Bytes per row of a broadcast key set, generously: a 64-bit key in a hash relation.
+KEY_ROW_BYTES = 64
+# Bytes per row of a broadcast satellite payload: key, inviter, event text and time.
+PAYLOAD_ROW_BYTES = 512
+
+
+def new_by_key_probing(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """:func:`new_by_key` for a batch whose keys are known to fit a broadcast.
+
+    The stored table is scanned once against a broadcast of the batch's distinct keys,
+    so it is never shuffled; only the few stored rows that match take part in the anti
+    join. The caller proves the size bound (see :func:`fits_broadcast`).
+    """
+    keys = candidates.select(key).where(F.col(key).isNotNull()).distinct()
+    seen = existing.select(key).join(F.broadcast(keys), key, "left_semi")
+    return candidates.where(F.col(key).isNotNull()).join(seen, key, "left_anti")
+
+
+def new_satellite_rows_pruned(
+    candidates: DataFrame,
+    existing: DataFrame,
+    *,
+    date_column: str | None = None,
+    dates: list | None = None,
+    probe: bool = False,
+) -> DataFrame:
+    """:func:`new_satellite_rows` reading only what the batch can match.
+
+    Equal payloads have equal event times, hence equal dates: with the stored table's
+    date partition column and the batch's dates, the stored satellite is pruned to those
+    directories. With ``probe`` (the caller proved the batch fits a broadcast) stored rows
+    are matched against a broadcast of the batch's payloads, so the stored satellite is
+    never shuffled.
+    """
+    stored = existing
+    if date_column is not None and dates is not None:
+        keep = F.col(date_column).isin([d for d in dates if d is not None])
+        if any(d is None for d in dates):
+            keep = keep | F.col(date_column).isNull()
+        stored = stored.where(keep)
+    stored = stored.select(*SATELLITE_PAYLOAD)
+    if probe:
+        payload = candidates.select(*[F.col(c).alias(f"_p_{c}") for c in SATELLITE_PAYLOAD]).distinct()
+        cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in SATELLITE_PAYLOAD]
+        stored = stored.join(F.broadcast(payload), cond, "left_semi")
+    return new_satellite_rows(candidates, stored)
+
+
+def fits_broadcast(spark, rows: int, row_bytes: int) -> bool:
+    """Whether ``rows`` rows of ``row_bytes`` each fit the session's broadcast limit."""
+    limit = broadcast_limit_bytes(spark)
+    return limit > 0 and rows * row_bytes <= limit

@@ -36,10 +36,15 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema_ddl: str) -> Da
         raise
 
 
-def read_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """The logical columns of a stored vault table (the partition column is dropped)."""
-    df = read_parquet_or_empty(spark, table_path(root, spec.name), ddl(spec.columns))
-    return df.select(*spec.columns)
+def read_table(spark: SparkSession, root: str, spec: TableSpec, *, with_partition: bool = False) -> DataFrame:
+    """The logical columns of a stored vault table.
+
+    With ``with_partition`` the date partition column is kept, so that filters on it
+    prune directories; otherwise it is dropped.
+    """
+    part = partition_column(spec)
+    df = read_parquet_or_empty(spark, table_path(root, spec.name), ddl(spec.columns) + f", {part} date")
+    return df.select(*spec.columns, part) if with_partition else df.select(*spec.columns)
 
 
 def write_table(df: DataFrame, root: str, spec: TableSpec, mode: str) -> None:

@@ -25,7 +25,14 @@ from vaultline.functions.keys import hash_key
 from vaultline.model import H_GROUPS, H_USERS, L_USER_GROUP, LOG_COLUMNS, S_AUTH_HISTORY, ddl
 from vaultline.operators import vault as V
 from vaultline.plans.observe import observed_rows
-from vaultline.plans.tables import read_parquet_or_empty, read_table, table_path, write_by_batch, write_table
+from vaultline.plans.tables import (
+    partition_column,
+    read_parquet_or_empty,
+    read_table,
+    table_path,
+    write_by_batch,
+    write_table,
+)
 
 QUARANTINE_TABLE = "quarantine"
 REPORT_NAMES = (H_USERS.name, H_GROUPS.name, L_USER_GROUP.name, S_AUTH_HISTORY.name, QUARANTINE_TABLE)
@@ -106,12 +113,23 @@ def read_vault(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {spec.name: read_table(spark, root, spec) for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY)}
 
 
-def held_rows(spark: SparkSession, root: str, batch_id: int, satellite: DataFrame) -> DataFrame:
+# Most distinct event dates listed to prune the stored satellite; beyond it, no pruning.
+MAX_PRUNING_DATES = 50_000
+
+
+def distinct_dates(rows: DataFrame, ts_column: str) -> list | None:
+    """Distinct dates of ``ts_column`` (None included), or None if there are too many."""
+    dates = rows.select(F.to_date(ts_column).alias("d")).distinct().limit(MAX_PRUNING_DATES + 1).collect()
+    return None if len(dates) > MAX_PRUNING_DATES else [r["d"] for r in dates]
+
+
+def held_rows(spark: SparkSession, root: str, batch_id: int, satellite: DataFrame, date_column: str) -> DataFrame:
     """Quarantined rows of earlier batches whose event is not stored in the satellite yet.
 
     Rows that resolved and loaded since they were set aside drop out here; rows loaded
     into the hubs by a batch that failed before its satellite write stay in, so a retry
-    completes them.
+    completes them. The stored satellite is read only on the held rows' dates, and
+    probed with a broadcast of them when their number allows.
     """
     quarantine = read_parquet_or_empty(
         spark, table_path(root, QUARANTINE_TABLE), ddl((*LOG_COLUMNS, "reason")) + ", batch_id bigint"
@@ -120,7 +138,11 @@ def held_rows(spark: SparkSession, root: str, batch_id: int, satellite: DataFram
     keyed = earlier.withColumn(
         "hk_l_user_group_activity", hash_key(hash_key("user_id"), hash_key("group_id"))
     ).withColumn("event_dt", F.col("datetime"))
-    return V.new_satellite_rows(keyed, satellite).select(*LOG_COLUMNS)
+    probe = V.fits_broadcast(spark, earlier.count(), V.PAYLOAD_ROW_BYTES)
+    pending = V.new_satellite_rows_pruned(
+        keyed, satellite, date_column=date_column, dates=distinct_dates(earlier, "datetime"), probe=probe
+    )
+    return pending.select(*LOG_COLUMNS)
 
 
 def load_incremental(
@@ -141,25 +163,37 @@ def load_incremental(
     still unresolved after this batch, held ones included.
     """
     existing = read_vault(spark, root)
+    stored_satellite = read_table(spark, root, S_AUTH_HISTORY, with_partition=True)
+    satellite_dates = partition_column(S_AUTH_HISTORY)
     # The batch is read by six sub-plans and the held rows by three; keep both for the
     # length of this load (a lost block is recomputed from its lineage).
     batch = log.select(*LOG_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    held = held_rows(spark, root, batch_id, existing[S_AUTH_HISTORY.name]).persist(StorageLevel.MEMORY_AND_DISK)
+    held = held_rows(spark, root, batch_id, stored_satellite, satellite_dates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         candidates = batch.unionByName(held)
+        # Every candidate set below is a distinct subset of these rows, so their number
+        # bounds all of them; it decides whether stored tables are probed with a
+        # broadcast of the batch instead of being shuffled.
+        rows = batch.count() + held.count()
+        probe_keys = V.fits_broadcast(spark, rows, V.KEY_ROW_BYTES)
+        probe_payloads = V.fits_broadcast(spark, rows, V.PAYLOAD_ROW_BYTES)
+        dates = distinct_dates(candidates, "datetime")
+        new_by_key = V.new_by_key_probing if probe_keys else V.new_by_key
         known = V.known_group_keys(batch, existing[H_GROUPS.name]).checkpoint()
         new_rows = {
-            H_USERS.name: V.new_by_key(V.hub_users(batch, load_dt, load_src), existing[H_USERS.name], "hk_user_id"),
-            H_GROUPS.name: V.new_by_key(
-                V.hub_groups(batch, load_dt, load_src), existing[H_GROUPS.name], "hk_group_id"
-            ),
-            L_USER_GROUP.name: V.new_by_key(
+            H_USERS.name: new_by_key(V.hub_users(batch, load_dt, load_src), existing[H_USERS.name], "hk_user_id"),
+            H_GROUPS.name: new_by_key(V.hub_groups(batch, load_dt, load_src), existing[H_GROUPS.name], "hk_group_id"),
+            L_USER_GROUP.name: new_by_key(
                 V.link_rows(candidates, known, load_dt, load_src),
                 existing[L_USER_GROUP.name],
                 "hk_l_user_group_activity",
             ),
-            S_AUTH_HISTORY.name: V.new_satellite_rows(
-                V.satellite_rows(candidates, known, load_dt, load_src), existing[S_AUTH_HISTORY.name]
+            S_AUTH_HISTORY.name: V.new_satellite_rows_pruned(
+                V.satellite_rows(candidates, known, load_dt, load_src),
+                stored_satellite,
+                date_column=satellite_dates,
+                dates=dates,
+                probe=probe_payloads,
             ),
         }
         added: dict[str, int] = {}

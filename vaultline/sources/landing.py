@@ -23,6 +23,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultline.config import broadcast_limit_bytes
+
 # The four feeds fetched from the bucket; only the group log is parsed into staging.
 FEEDS = ("group_log", "users", "groups", "dialogs")
 GROUP_LOG_FEED = "group_log"
@@ -122,11 +124,7 @@ def _maybe_broadcast(splits: DataFrame, bound: int | None) -> DataFrame:
     """Broadcast the per-split table only when its proven size fits the broadcast limit."""
     if bound is None:
         return splits
-    limit = splits.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit_bytes = int(limit)
-    except ValueError:
-        return splits
+    limit_bytes = broadcast_limit_bytes(splits.sparkSession)
     if 0 < bound * _SPLIT_ROW_BYTES <= limit_bytes:
         return F.broadcast(splits)
     return splits
