@@ -122,7 +122,7 @@ WITH split AS (
          NULLIF(p[1], '') AS f1, NULLIF(p[2], '') AS f2, NULLIF(p[3], '') AS f3,
          NULLIF(p[4], '') AS f4, NULLIF(p[5], '') AS f5
   FROM split
-), judged AS (
+), checked AS (
   SELECT *, CASE WHEN n <> 5 THEN 'field_count'
                  WHEN f1 IS NULL THEN 'not_null'
                  WHEN NOT ({ints}) THEN 'bad_integer'
@@ -137,7 +137,7 @@ SELECT file_name, line_no, line, reason,
        CASE WHEN reason IS NULL THEN CAST(f3 AS BIGINT) END AS user_id_from,
        CASE WHEN reason IS NULL THEN substr(f4, 1, 50) END AS event,
        CASE WHEN reason IS NULL THEN CAST(f5 AS TIMESTAMP) END AS datetime
-FROM judged"""
+FROM checked"""
 
 
 LANDING_READ_SQL = """
