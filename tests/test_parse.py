@@ -105,3 +105,27 @@ def test_only_group_log_objects_are_parsed(spark):
     lines = _lines(spark, [("1,10,,create,2024-01-01 10:00:00", None)], name="users_000001.csv")
     assert parse_group_log(lines).count() == 0
     assert parse_group_log(lines.withColumn("file_name", F.lit("group_log_000001.csv"))).count() == 1
+
+
+def test_side_feeds_keep_commas_in_messages_and_type_fields(spark):
+    from vaultline.sources.side_feeds import parse_side_feed, side_feed_table
+
+    # Made-up side-feed objects, headers first.
+    rows = [
+        ("dialogs_000001.csv", 1, "message_id,message_ts,message_from,message_to,message,message_group"),
+        ("dialogs_000001.csv", 2, "3,2024-06-27 15:17:04,11,14,hello , there, friend,18"),
+        ("dialogs_000001.csv", 3, "4,2024-06-27 15:17:05,11,14,plain,"),
+        ("dialogs_000001.csv", 4, "5,not-a-time,11,14,x,1"),
+        ("groups_000001.csv", 1, "id,admin_id,group_name,registration_dt,is_private"),
+        ("groups_000001.csv", 2, "8,37,Vori club,2023-09-27 06:48:48,True"),
+        ("groups_000001.csv", 3, "9,37,Other club,2023-09-27 06:48:48,maybe"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    dialogs = {r.message_id: r for r in side_feed_table(lines, "dialogs").collect()}
+    assert dialogs[3].message == "hello , there, friend" and dialogs[3].message_group == 18
+    assert dialogs[4].message == "plain" and dialogs[4].message_group is None
+    statuses = {r.line_no: (r.status, r.reason) for r in parse_side_feed(lines, "dialogs").collect()}
+    assert statuses[1] == ("header", None) and statuses[4] == ("rejected", "bad_timestamp")
+    groups = {r.line_no: (r.status, r.reason, r.is_private) for r in parse_side_feed(lines, "groups").collect()}
+    assert groups[2] == ("accepted", None, True)
+    assert groups[3][:2] == ("rejected", "bad_boolean")
