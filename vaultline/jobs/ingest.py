@@ -15,7 +15,7 @@ from vaultline.jobs.common import read
 from vaultline.model import GROUP_LOG
 from vaultline.plans.staging import parse_group_log
 from vaultline.sources.delimited import STATUS_REJECTED, accepted_rows, rejected_lines
-from vaultline.sources.landing import FEEDS, feed_name, select_feeds
+from vaultline.sources.landing import FEEDS, select_feeds
 from vaultline.sources.side_feeds import SIDE_FEEDS, parse_side_feed
 
 
