@@ -82,3 +82,37 @@ def write_by_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
+
+
+def ensure_table(spark: SparkSession, name: str, root: str, spec: TableSpec) -> None:
+    """Register ``name`` over the stored table of ``spec`` if no table of that name exists.
+
+    The table is external (its data lives at ``<root>/<spec.name>``), partitioned like
+    the stored files; an existing table is left exactly as it is.
+    """
+    part = partition_column(spec)
+    columns = ddl(spec.columns)
+    location = table_path(root, spec.name)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {part} DATE) USING parquet "
+        f"PARTITIONED BY ({part}) LOCATION '{location}'"
+    )
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
+def drop_table_if_exists(spark: SparkSession, name: str) -> None:
+    """Forget the catalog entry ``name``; the stored files of an external table stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def bind_by_position(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Name the columns of ``df`` after the table's columns, by position, as an insert does."""
+    if len(df.columns) != len(spec.columns):
+        raise ValueError(f"{spec.name} has {len(spec.columns)} columns, the rows have {len(df.columns)}")
+    return df.toDF(*spec.columns)
+
+
+def clear_table(spark: SparkSession, root: str, spec: TableSpec) -> None:
+    """Remove every row of the stored table and keep the table (its schema stays readable)."""
+    empty = spark.createDataFrame([], ddl(spec.columns))
+    write_table(empty, root, spec, "overwrite")
