@@ -158,3 +158,13 @@ def test_small_batch_probes_stored_tables_without_shuffling_them(spark, scratch)
     sat_plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in sat_plan and "2024-01-09" in sat_plan
     assert fresh.count() == 1
+
+
+def test_incremental_after_full_refresh_retries_its_quarantine(spark, scratch):
+    refresh_vault(spark, _log(spark, LOG), scratch, LOAD_DT, on_unresolved="quarantine")
+    later = [(2, 13, None, "create", T(2024, 2, 1))]
+    added = load_incremental(spark, _log(spark, later), scratch, LOAD_DT, batch_id=1)
+    # User 12's row in group 2 was quarantined by the rebuild and resolves now.
+    assert added["l_user_group_activity"] == 2
+    assert added["s_auth_history"] == 2
+    assert added["quarantine"] == 1

@@ -102,8 +102,16 @@ def refresh_vault(
         df, obs = _count(tables[spec.name], spec.name)
         write_table(df, root, spec, "overwrite")
         written[spec.name] = observed_rows(obs, tables[spec.name])
+    # The quarantine is replaced whole and stored as batch 0, so later incremental
+    # batches retry these rows like any other held rows.
     df, obs = _count(tables[QUARANTINE_TABLE], QUARANTINE_TABLE)
-    df.write.mode("overwrite").parquet(table_path(root, QUARANTINE_TABLE))
+    (
+        df.withColumn("batch_id", F.lit(0).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("batch_id")
+        .parquet(table_path(root, QUARANTINE_TABLE))
+    )
     written[QUARANTINE_TABLE] = observed_rows(obs, tables[QUARANTINE_TABLE])
     return written
 
