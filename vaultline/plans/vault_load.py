@@ -170,7 +170,8 @@ def load_incremental(
     quarantine partition of ``batch_id``. ``quarantine`` in the result counts the rows
     still unresolved after this batch, held ones included.
     """
-    existing = read_vault(spark, root)
+    # Each stored table is listed once; the satellite keeps its date column for pruning.
+    existing = {spec.name: read_table(spark, root, spec) for spec in (H_USERS, H_GROUPS, L_USER_GROUP)}
     stored_satellite = read_table(spark, root, S_AUTH_HISTORY, with_partition=True)
     satellite_dates = partition_column(S_AUTH_HISTORY)
     # The batch is read by six sub-plans and the held rows by three; keep both for the
