@@ -237,10 +237,11 @@ def load_in_batches(
 
     ``unresolved`` counts the rows currently held in quarantine.
     """
+    # Sizes are counted once, then advanced by the rows each append observed writing.
+    totals = stored_counts(spark, root)
     sizes = []
     for i, batch in enumerate(batches, start=1):
         added = load_incremental(spark, batch, root, load_dt, load_src, batch_id=i)
-        counts = stored_counts(spark, root)
-        counts["unresolved"] = added[QUARANTINE_TABLE]
-        sizes.append(counts)
+        totals = {name: totals[name] + added[name] for name in totals}
+        sizes.append({**totals, "unresolved": added[QUARANTINE_TABLE]})
     return sizes
