@@ -13,6 +13,8 @@ all texts are compared with a pivot, by the true overlap of their multisets. Whe
 still holds texts of different groups, further pivots follow, four times as many each
 round, until every pair of a bucket is either compared or known to be in one group. A
 bucket of copies is settled by its first pivot, so pairs within a group are never listed.
+Texts with too many runs that no other text holds can't be linked, and leave after the
+first round.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.llm.steps import stored, utf8
@@ -220,11 +222,45 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and run of its set."""
+    for batch in batches:
+        for one, runs in zip(batch.column(0), batch.column(1), strict=True):
+            found = np.frombuffer(runs.as_buffer(), np.uint32).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([one.as_py()] * len(found), batch.column(0).type), pa.array(found)], ["id", "run"])
+
+
+def _promising(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, id, size, shared`` of the texts that can still be linked in their bucket.
+
+    ``shared`` counts the runs of a text that other texts here hold too, so no overlap can
+    be larger. A text whose overlap would have to be larger to link it even to the
+    shortest text that is long enough has no link here.
+    """
+    here = sets.join(members.select("id").distinct(), "id", "left_semi")
+    id_type = here.schema["id"].dataType.simpleString()
+    runs = stored(here.select("id", "runs").mapInArrow(_flat, f"id {id_type}, run long"), "runs")
+    common = stored(runs.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "common-runs")
+    shared = runs.join(common, "run").groupBy("id").agg(F.count("*").alias("shared"))
+    sizes = here.select("id", (F.octet_length("runs") / 4).alias("size")).join(shared, "id")
+    known = stored(members.select("bucket", "id").join(sizes, "id"), "sized-members")
+    shortest = stored(known.groupBy("bucket").agg(F.min("size").alias("shortest")), "shortest")
+    other = F.greatest("shortest", F.col("size") * similarity)
+    return known.join(shortest, "bucket").filter(F.col("shared") >= _overlap(F.col("size") + other, similarity)).drop("shortest")
+
+
+def _overlap(sizes: Column, similarity: float) -> Column:
+    """The least overlap of two texts with ``sizes`` runs together that are similar enough."""
+    return sizes * (similarity / (1 + similarity)) - 1e-6
+
+
 def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
     """Labels of the texts that have a near-duplicate; ``members`` has ``bucket, id``."""
     sets = texts.join(members.select("id").distinct(), "id", "left_semi")
     sets = stored(sets.select("id", F.arrow_udf(_sets, "binary")(F.lower("text")).alias("runs")), "run-sets")
     compare = F.arrow_udf(_similarity, "double")
+    # Until the first pivots are through, every overlap is taken to be possible.
+    members = members.withColumns({"size": F.lit(1.0), "shared": F.lit(2)})
     compared, links, labels, pivots_each = None, None, None, 1
     while True:
         if labels is None:
@@ -238,14 +274,18 @@ def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         if open_buckets.isEmpty():
             return labels
         members = stored(grouped.join(open_buckets, "bucket"), "open-members")
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
-        some = members if labels is None else members.filter("label != base")
-        pivots = some.withColumn("rank", rank).filter(F.col("rank") <= pivots_each)
-        pivots = stored(pivots.select("bucket", F.col("id").alias("pivot"), F.col("label").alias("pivot_label")), "pivots")
+        # The text with the fewest runs of its own is the likeliest source of the others.
+        central = Window.partitionBy("bucket").orderBy(F.desc(F.col("shared") / F.col("size")), "id")
+        # It may be in the largest group already; after that, only texts outside need a turn.
+        some = members if pivots_each <= 4 else members.filter("label != base")
+        pivots = some.withColumn("rank", F.row_number().over(central)).filter(F.col("rank") <= pivots_each)
+        pivots = pivots.select("bucket", *[F.col(c).alias(f"pivot_{c}") for c in ("id", "label", "size", "shared")])
+        pivots = stored(pivots, "pivots")
+        possible = F.least("shared", "pivot_shared") >= _overlap(F.col("size") + F.col("pivot_size"), similarity)
         pairs = (
             members.join(pivots, "bucket")
-            .filter("label != pivot_label")
-            .select(F.least("id", "pivot").alias("left"), F.greatest("id", "pivot").alias("right"))
+            .filter((F.col("label") != F.col("pivot_label")) & possible)
+            .select(F.least("id", "pivot_id").alias("left"), F.greatest("id", "pivot_id").alias("right"))
             .distinct()
         )
         pairs = pairs if compared is None else pairs.join(compared, ["left", "right"], "left_anti")
@@ -255,14 +295,17 @@ def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             .select("left", "right", compare("left_runs", "right_runs").alias("similarity"))
         )
         found = stored(found, "compared")
-        compared = found.select("left", "right") if compared is None else compared.union(found.select("left", "right"))
+        first = compared is None
+        compared = found.select("left", "right") if first else compared.union(found.select("left", "right"))
         new = found.filter(F.col("similarity") >= similarity).select("left", "right")
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             labels = components(links)
         # A pivot has now met its whole bucket.
-        done = pivots.select("bucket", F.col("pivot").alias("id"))
-        members = stored(members.select("bucket", "id").join(done, ["bucket", "id"], "left_anti"), "members")
+        done = pivots.select("bucket", F.col("pivot_id").alias("id"))
+        members = stored(members.drop("label", "base").join(done, ["bucket", "id"], "left_anti"), "members")
+        if first:
+            members = stored(_promising(members, sets, similarity), "members")
         pivots_each *= 4
 
 
