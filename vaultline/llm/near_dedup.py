@@ -230,8 +230,8 @@ def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([one.as_py()] * len(found), batch.column(0).type), pa.array(found)], ["id", "run"])
 
 
-def _promising(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``bucket, id, size, shared`` of the texts that can still be linked in their bucket.
+def _promising(members: DataFrame, sets: DataFrame, bands: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, id, size, shared, bands`` of the texts that can still be linked in their bucket.
 
     ``shared`` counts the runs of a text that other texts here hold too, so no overlap can
     be larger. A text whose overlap would have to be larger to link it even to the
@@ -242,7 +242,7 @@ def _promising(members: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     runs = stored(here.select("id", "runs").mapInArrow(_flat, f"id {id_type}, run long"), "runs")
     common = stored(runs.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "common-runs")
     shared = runs.join(common, "run").groupBy("id").agg(F.count("*").alias("shared"))
-    sizes = here.select("id", (F.octet_length("runs") / 4).alias("size")).join(shared, "id")
+    sizes = here.select("id", (F.octet_length("runs") / 4).alias("size")).join(shared, "id").join(bands, "id")
     known = stored(members.select("bucket", "id").join(sizes, "id"), "sized-members")
     shortest = stored(known.groupBy("bucket").agg(F.min("size").alias("shortest")), "shortest")
     other = F.greatest("shortest", F.col("size") * similarity)
@@ -254,13 +254,13 @@ def _overlap(sizes: Column, similarity: float) -> Column:
     return sizes * (similarity / (1 + similarity)) - 1e-6
 
 
-def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
+def _linked(members: DataFrame, texts: DataFrame, bands: DataFrame, similarity: float) -> DataFrame | None:
     """Labels of the texts that have a near-duplicate; ``members`` has ``bucket, id``."""
     sets = texts.join(members.select("id").distinct(), "id", "left_semi")
     sets = stored(sets.select("id", F.arrow_udf(_sets, "binary")(F.lower("text")).alias("runs")), "run-sets")
     compare = F.arrow_udf(_similarity, "double")
     # Until the first pivots are through, every overlap is taken to be possible.
-    members = members.withColumns({"size": F.lit(1.0), "shared": F.lit(2)})
+    members = members.withColumns({"size": F.lit(1.0), "shared": F.lit(2), "bands": F.array().cast("array<long>")})
     compared, links, labels, pivots_each = None, None, None, 1
     while True:
         if labels is None:
@@ -279,9 +279,12 @@ def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         # It may be in the largest group already; after that, only texts outside need a turn.
         some = members if pivots_each <= 4 else members.filter("label != base")
         pivots = some.withColumn("rank", F.row_number().over(central)).filter(F.col("rank") <= pivots_each)
-        pivots = pivots.select("bucket", *[F.col(c).alias(f"pivot_{c}") for c in ("id", "label", "size", "shared")])
+        pivots = pivots.select("bucket", *[F.col(c).alias(f"pivot_{c}") for c in ("id", "label", "size", "shared", "bands")])
         pivots = stored(pivots, "pivots")
         possible = F.least("shared", "pivot_shared") >= _overlap(F.col("size") + F.col("pivot_size"), similarity)
+        if pivots_each > 4:
+            # Texts that share several buckets are compared in the first of them.
+            possible &= F.col("bucket") == F.get(F.array_intersect("bands", "pivot_bands"), F.lit(0))
         pairs = (
             members.join(pivots, "bucket")
             .filter((F.col("label") != F.col("pivot_label")) & possible)
@@ -305,7 +308,7 @@ def _linked(members: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         done = pivots.select("bucket", F.col("pivot_id").alias("id"))
         members = stored(members.drop("label", "base").join(done, ["bucket", "id"], "left_anti"), "members")
         if first:
-            members = stored(_promising(members, sets, similarity), "members")
+            members = stored(_promising(members, sets, bands, similarity), "members")
         pivots_each *= 4
 
 
@@ -333,7 +336,7 @@ def near_duplicates(
     buckets = firsts.select("id", F.explode("bands").alias("bucket"))
     shared = stored(buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "shared-buckets")
     members = stored(buckets.join(shared, "bucket"), "members")
-    labels = None if members.isEmpty() else _linked(members, texts, similarity)
+    labels = None if members.isEmpty() else _linked(members, texts, firsts.select("id", "bands"), similarity)
 
     same = sketches.join(repeated, words).select("id", "first")
     known = texts.select("id").join(same, "id", "left").withColumn("first", F.coalesce("first", "id"))
