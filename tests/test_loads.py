@@ -73,18 +73,18 @@ def test_rerun_gives_same_rows(spark, scratch):
 
 
 def test_incremental_replay_adds_nothing_and_keeps_load_times(spark, scratch):
-    first = load_incremental(spark, _log(spark, LOG), scratch, LOAD_DT, batch_id=1)
+    first = load_incremental(spark, _log(spark, LOG), scratch, LOAD_DT)
     assert first["h_users"] == 3 and first["s_auth_history"] == 2 and first["quarantine"] == 2
-    again = load_incremental(spark, _log(spark, LOG), scratch, dt.datetime(2024, 9, 1), batch_id=1)
+    again = load_incremental(spark, _log(spark, LOG), scratch, dt.datetime(2024, 9, 1))
     assert again == {"h_users": 0, "h_groups": 0, "l_user_group_activity": 0, "s_auth_history": 0, "quarantine": 2}
     times = read_vault(spark, scratch)["h_users"].select("load_dt").distinct().collect()
     assert [r[0] for r in times] == [LOAD_DT]
 
 
 def test_held_rows_resolve_when_their_group_arrives(spark, scratch):
-    load_incremental(spark, _log(spark, LOG), scratch, LOAD_DT, batch_id=1)
+    load_incremental(spark, _log(spark, LOG), scratch, LOAD_DT)
     later = [(2, 13, None, "create", T(2024, 2, 1))]
-    added = load_incremental(spark, _log(spark, later), scratch, LOAD_DT, batch_id=2)
+    added = load_incremental(spark, _log(spark, later), scratch, LOAD_DT)
     # The held row of user 12 in group 2 now resolves; the NULL-user row stays held.
     assert added["l_user_group_activity"] == 2
     assert added["s_auth_history"] == 2
@@ -93,8 +93,8 @@ def test_held_rows_resolve_when_their_group_arrives(spark, scratch):
 
 def test_satellite_new_row_test_treats_null_inviters_as_equal(spark, scratch):
     rows = [(1, 10, None, "create", T(2024, 1, 1)), (1, 11, None, "add", None)]
-    load_incremental(spark, _log(spark, rows), scratch, LOAD_DT, batch_id=1)
-    again = load_incremental(spark, _log(spark, rows), scratch, LOAD_DT, batch_id=2)
+    load_incremental(spark, _log(spark, rows), scratch, LOAD_DT)
+    again = load_incremental(spark, _log(spark, rows), scratch, LOAD_DT)
     assert again["s_auth_history"] == 0
 
 
@@ -153,7 +153,7 @@ def test_small_batch_probes_stored_tables_without_shuffling_them(spark, scratch)
     known = V.known_group_keys(batch, read_vault(spark, scratch)["h_groups"])
     candidates = V.satellite_rows(batch, known, LOAD_DT)
     fresh = V.new_satellite_rows_pruned(
-        candidates, stored_sat, date_column=partition_column(S_AUTH_HISTORY), dates=[dt.date(2024, 1, 9)], probe=True
+        candidates, stored_sat, date_column=partition_column(S_AUTH_HISTORY), dates=[dt.date(2024, 1, 9)]
     )
     sat_plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in sat_plan and "2024-01-09" in sat_plan
@@ -163,8 +163,21 @@ def test_small_batch_probes_stored_tables_without_shuffling_them(spark, scratch)
 def test_incremental_after_full_refresh_retries_its_quarantine(spark, scratch):
     refresh_vault(spark, _log(spark, LOG), scratch, LOAD_DT, on_unresolved="quarantine")
     later = [(2, 13, None, "create", T(2024, 2, 1))]
-    added = load_incremental(spark, _log(spark, later), scratch, LOAD_DT, batch_id=1)
+    added = load_incremental(spark, _log(spark, later), scratch, LOAD_DT)
     # User 12's row in group 2 was quarantined by the rebuild and resolves now.
     assert added["l_user_group_activity"] == 2
     assert added["s_auth_history"] == 2
     assert added["quarantine"] == 1
+
+
+def test_every_held_row_arrives_once_its_group_is_created(spark, scratch):
+    refresh_vault(spark, _log(spark, LOG), scratch, LOAD_DT, on_unresolved="quarantine")
+    for user in (20, 21):
+        load_incremental(spark, _log(spark, [(2, user, None, "add", T(2024, 1, 5))]), scratch, LOAD_DT)
+    create = _log(spark, [(2, 13, None, "create", T(2024, 2, 1))])
+    added = load_incremental(spark, create, scratch, LOAD_DT)
+    assert added["s_auth_history"] == 4 and added["quarantine"] == 1
+    links = {r[0] for r in read_vault(spark, scratch)["l_user_group_activity"].select("hk_l_user_group_activity").collect()}
+    assert {hk(hk(u), hk(2)) for u in (12, 13, 20, 21)} <= links
+    again = load_incremental(spark, create, scratch, LOAD_DT)
+    assert again == {"h_users": 0, "h_groups": 0, "l_user_group_activity": 0, "s_auth_history": 0, "quarantine": 1}

@@ -91,6 +91,28 @@ def test_stream_vault_equals_one_incremental_load(spark, scratch):
     accepted = accepted_rows(parse_group_log(lines), GROUP_LOG).select(*LOG_COLUMNS)
     once = load_incremental(spark, accepted, os.path.join(scratch, "once"), LOAD_DT)
     assert {k: report[k] for k in once} == once
-    assert report["rejects"] == 3
+    assert report["rejected"] == 3
     vault = read_vault(spark, os.path.join(scratch, "s", "vault"))
     assert vault["s_auth_history"].where(F.col("hk_l_user_group_activity").isNull()).count() == 0
+
+
+def test_vault_stream_is_independent_of_batching(spark, scratch):
+    bad = ["group_id,user_id,user_id_from,event,datetime"]
+    again = ["1,16,,create,2024-02-01 00:00:00", "2,11,,add,2024-01-02 11:00:00"]
+    objects = [bad, FIRST, SECOND, again]
+
+    def report(name, restart, **options):
+        source, root = os.path.join(scratch, name, "landing"), os.path.join(scratch, name)
+        total = {}
+        for i, lines in enumerate(objects):
+            _land(source, f"group_log_00000{i}.csv", lines)
+            if restart or i == len(objects) - 1:
+                for r in stream_vault_report(spark, source, root, LOAD_DT, **options).collect():
+                    whole = r.table_name in ("quarantine", "rejected")
+                    total[r.table_name] = r.rows_added + (0 if whole else total.get(r.table_name, 0))
+        return total
+
+    once = report("once", False)
+    assert once["h_groups"] == 3  # group 1 was created twice, group 2 once
+    assert report("single", False, max_files_per_trigger=1) == once
+    assert report("restarted", True) == once

@@ -51,7 +51,3 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the work root for one run of one job."""
     return f"{work_root(spark)}/vaultline/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def broadcast_limit_bytes(spark: SparkSession) -> int:
-    """The session's broadcast size limit in bytes (0 or less: broadcasts are off)."""
-    return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.jobs.common import REPORT_LOAD_DT
-from vaultline.model import LOG_COLUMNS, ddl
+from vaultline.model import LOG_COLUMNS
 from vaultline.operators import vault as V
-from vaultline.plans.tables import read_parquet_or_empty, read_table, table_path
-from vaultline.plans.vault_load import QUARANTINE_TABLE, stored_counts
+from vaultline.plans.tables import read_parquet_or_empty, read_table
+from vaultline.plans.vault_load import QUARANTINE_TABLE, held_rows, stored_counts
 from vaultline.model import H_GROUPS
 from vaultline.streaming.landing_stream import StreamPaths, line_outcomes, run_landing_stream
 
@@ -26,9 +26,7 @@ def stream_staging_report(spark: SparkSession, source_dir: str, root: str, **str
 
 def held_unresolved(spark: SparkSession, vault_root: str) -> DataFrame:
     """Quarantined rows that still cannot resolve against the stored group hub."""
-    quarantine = read_parquet_or_empty(
-        spark, table_path(vault_root, QUARANTINE_TABLE), ddl((*LOG_COLUMNS, "reason")) + ", batch_id bigint"
-    ).select(*LOG_COLUMNS)
+    quarantine = held_rows(spark, vault_root)[0].select(*LOG_COLUMNS)
     known = read_table(spark, vault_root, H_GROUPS).select("hk_group_id").distinct()
     return V.quarantine_rows(quarantine, known)
 
@@ -49,7 +47,7 @@ def stream_vault_report(
     rows = [(name, int(after[name] - before[name])) for name in before]
     rows.append((QUARANTINE_TABLE, held_unresolved(spark, paths.vault).count()))
     rejects = read_parquet_or_empty(spark, paths.rejects, "reason string")
-    rows.append(("rejects", rejects.count()))
+    rows.append(("rejected", rejects.count()))
     return spark.createDataFrame(rows, "table_name string, rows_added bigint")
 
 

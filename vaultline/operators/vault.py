@@ -28,7 +28,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.config import broadcast_limit_bytes
 from vaultline.functions.audit import DEFAULT_SOURCE, with_audit
 from vaultline.functions.keys import hash_key
 from vaultline.model import CREATE_EVENT, LOG_COLUMNS, SATELLITE_PAYLOAD
@@ -134,12 +133,13 @@ def satellite_rows(
 
 def quarantine_rows(log: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Unresolved log rows, repeats kept, with ``reason`` ``null_user`` or ``unknown_group``."""
-    flagged = known_keys.select("hk_group_id", F.lit(True).alias("_known"))
-    tagged = log.withColumn("hk_group_id", hash_key("group_id")).join(flagged, "hk_group_id", "left")
-    reason = F.when(F.col("user_id").isNull(), F.lit(REASON_NULL_USER)).when(
-        F.col("_known").isNull(), F.lit(REASON_UNKNOWN_GROUP)
-    )
-    return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason")
+    # A group is looked up once, however many rows it has; only rows of unknown groups join.
+    keyed = log.withColumn("hk_group_id", hash_key("group_id"))
+    unknown = keyed.select("hk_group_id").distinct().join(known_keys, "hk_group_id", "left_anti")
+    no_user = log.where(F.col("user_id").isNull()).withColumn("reason", F.lit(REASON_NULL_USER))
+    no_group = keyed.where(F.col("user_id").isNotNull()).join(unknown, "hk_group_id", "left_semi")
+    no_group = no_group.withColumn("reason", F.lit(REASON_UNKNOWN_GROUP))
+    return no_user.select(*LOG_COLUMNS, "reason").unionByName(no_group.select(*LOG_COLUMNS, "reason"))
 
 
 def unresolved_counts(log: DataFrame, known_keys: DataFrame) -> DataFrame:
@@ -172,21 +172,14 @@ def new_satellite_rows(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     return candidates.join(target, cond, "left_anti")
 
 
-# Bytes per row of a broadcast key set, generously: a 64-bit key in a hash relation.
-KEY_ROW_BYTES = 64
-# Bytes per row of a broadcast satellite payload: key, inviter, event text and time.
-PAYLOAD_ROW_BYTES = 512
-
-
 def new_by_key_probing(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """:func:`new_by_key` for a batch whose keys are known to fit a broadcast.
+    """:func:`new_by_key` for a batch that is usually small beside the stored table.
 
-    The stored table is scanned once against a broadcast of the batch's distinct keys,
-    so it is never shuffled; only the few stored rows that match take part in the anti
-    join. The caller proves the size bound (see :func:`fits_broadcast`).
+    The stored table is first reduced to the batch's keys. Where those are few, Spark
+    broadcasts them by their measured size and never shuffles the stored table.
     """
     keys = candidates.select(key).where(F.col(key).isNotNull()).distinct()
-    seen = existing.select(key).join(F.broadcast(keys), key, "left_semi")
+    seen = existing.select(key).join(keys, key, "left_semi")
     return candidates.where(F.col(key).isNotNull()).join(seen, key, "left_anti")
 
 
@@ -196,15 +189,12 @@ def new_satellite_rows_pruned(
     *,
     date_column: str | None = None,
     dates: list | None = None,
-    probe: bool = False,
 ) -> DataFrame:
     """:func:`new_satellite_rows` reading only what the batch can match.
 
     Equal payloads have equal event times, hence equal dates: with the stored table's
     date partition column and the batch's dates, the stored satellite is pruned to those
-    directories. With ``probe`` (the caller proved the batch fits a broadcast) stored rows
-    are matched against a broadcast of the batch's payloads, so the stored satellite is
-    never shuffled.
+    directories.
     """
     stored = existing
     if date_column is not None and dates is not None:
@@ -213,14 +203,8 @@ def new_satellite_rows_pruned(
             keep = keep | F.col(date_column).isNull()
         stored = stored.where(keep)
     stored = stored.select(*SATELLITE_PAYLOAD)
-    if probe:
-        payload = candidates.select(*[F.col(c).alias(f"_p_{c}") for c in SATELLITE_PAYLOAD]).distinct()
-        cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in SATELLITE_PAYLOAD]
-        stored = stored.join(F.broadcast(payload), cond, "left_semi")
+    payload = candidates.select(*[F.col(c).alias(f"_p_{c}") for c in SATELLITE_PAYLOAD]).distinct()
+    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in SATELLITE_PAYLOAD]
+    stored = stored.join(payload, cond, "left_semi")
     return new_satellite_rows(candidates, stored)
 
-
-def fits_broadcast(spark, rows: int, row_bytes: int) -> bool:
-    """Whether ``rows`` rows of ``row_bytes`` each fit the session's broadcast limit."""
-    limit = broadcast_limit_bytes(spark)
-    return limit > 0 and rows * row_bytes <= limit

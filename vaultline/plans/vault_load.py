@@ -7,9 +7,9 @@ load leaves every table as it was.
 
 Incremental loads append only rows whose key (or, for the satellite, whose whole payload,
 NULLs equal) is not yet stored; existing rows keep their ``load_dt``, and a replay adds
-nothing. Unresolved rows go to a quarantine table partitioned by batch and are retried
-with every later batch until their group appears. Each write re-reads its targets, which
-also cuts the lineage between batches.
+nothing. Every load has a number of its own and stores all rows that are unresolved after
+it; the next load retries those of the last one. Each write re-reads its targets, which
+also cuts the lineage between loads.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.audit import DEFAULT_SOURCE
-from vaultline.functions.keys import hash_key
 from vaultline.model import H_GROUPS, H_USERS, L_USER_GROUP, LOG_COLUMNS, S_AUTH_HISTORY, ddl
 from vaultline.operators import vault as V
 from vaultline.plans.observe import observed_rows
@@ -35,6 +34,7 @@ from vaultline.plans.tables import (
 )
 
 QUARANTINE_TABLE = "quarantine"
+SERIES_TABLE = "series_groups"
 REPORT_NAMES = (H_USERS.name, H_GROUPS.name, L_USER_GROUP.name, S_AUTH_HISTORY.name, QUARANTINE_TABLE)
 
 
@@ -102,16 +102,9 @@ def refresh_vault(
         df, obs = _count(tables[spec.name], spec.name)
         write_table(df, root, spec, "overwrite")
         written[spec.name] = observed_rows(obs, tables[spec.name])
-    # The quarantine is replaced whole and stored as batch 0, so later incremental
-    # batches retry these rows like any other held rows.
+    # A rebuild starts the numbers of loads anew; the next load retries these rows.
     df, obs = _count(tables[QUARANTINE_TABLE], QUARANTINE_TABLE)
-    (
-        df.withColumn("batch_id", F.lit(0).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("batch_id")
-        .parquet(table_path(root, QUARANTINE_TABLE))
-    )
+    _write_held(df, root, 0, "rebuild", "static")
     written[QUARANTINE_TABLE] = observed_rows(obs, tables[QUARANTINE_TABLE])
     return written
 
@@ -121,36 +114,53 @@ def read_vault(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {spec.name: read_table(spark, root, spec) for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY)}
 
 
-# Most distinct event dates listed to prune the stored satellite; beyond it, no pruning.
-MAX_PRUNING_DATES = 50_000
+def distinct_dates(rows: DataFrame, ts_column: str) -> list:
+    """Distinct dates of ``ts_column``, None included: one value per calendar day at most."""
+    return [r["d"] for r in rows.select(F.to_date(ts_column).alias("d")).distinct().collect()]
 
 
-def distinct_dates(rows: DataFrame, ts_column: str) -> list | None:
-    """Distinct dates of ``ts_column`` (None included), or None if there are too many."""
-    dates = rows.select(F.to_date(ts_column).alias("d")).distinct().limit(MAX_PRUNING_DATES + 1).collect()
-    return None if len(dates) > MAX_PRUNING_DATES else [r["d"] for r in dates]
+def _write_held(rows: DataFrame, root: str, load_id: int, load_name: str, mode: str) -> None:
+    """Store the rows unresolved after one load, replacing only what the same load stored."""
+    (
+        rows.withColumns({"load_id": F.lit(load_id).cast("bigint"), "load_name": F.lit(load_name)})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy("load_id", "load_name")
+        .parquet(table_path(root, QUARANTINE_TABLE))
+    )
 
 
-def held_rows(spark: SparkSession, root: str, batch_id: int, satellite: DataFrame, date_column: str) -> DataFrame:
-    """Quarantined rows of earlier batches whose event is not stored in the satellite yet.
+def held_rows(spark: SparkSession, root: str, load_name: str | None = None) -> tuple[DataFrame, int]:
+    """The rows that the last load left unresolved, and the number of the load to come.
 
-    Rows that resolved and loaded since they were set aside drop out here; rows loaded
-    into the hubs by a batch that failed before its satellite write stay in, so a retry
-    completes them. The stored satellite is read only on the held rows' dates, and
-    probed with a broadcast of them when their number allows.
+    A load repeated under its ``load_name`` gets the number it had, and the rows that were
+    held before it.
     """
-    quarantine = read_parquet_or_empty(
-        spark, table_path(root, QUARANTINE_TABLE), ddl((*LOG_COLUMNS, "reason")) + ", batch_id bigint"
+    stored = read_parquet_or_empty(
+        spark, table_path(root, QUARANTINE_TABLE), ddl((*LOG_COLUMNS, "reason")) + ", load_id bigint, load_name string"
     )
-    earlier = quarantine.where(F.col("batch_id") < F.lit(batch_id)).select(*LOG_COLUMNS)
-    keyed = earlier.withColumn(
-        "hk_l_user_group_activity", hash_key(hash_key("user_id"), hash_key("group_id"))
-    ).withColumn("event_dt", F.col("datetime"))
-    probe = V.fits_broadcast(spark, earlier.count(), V.PAYLOAD_ROW_BYTES)
-    pending = V.new_satellite_rows_pruned(
-        keyed, satellite, date_column=date_column, dates=distinct_dates(earlier, "datetime"), probe=probe
-    )
-    return pending.select(*LOG_COLUMNS)
+    loads = {r["load_name"]: r["load_id"] for r in stored.select("load_id", "load_name").distinct().collect()}
+    number = loads.get(load_name, max(loads.values(), default=-1) + 1)
+    last = max((n for n in loads.values() if n < number), default=None)
+    return stored.where(F.col("load_id") == F.lit(last)).select(*LOG_COLUMNS, "reason"), number
+
+
+def _series_groups(batch_groups: DataFrame, stored: DataFrame, root: str, series: str, part: int) -> DataFrame:
+    """New group rows of one part of a series that together counts as one load.
+
+    A group that the vault held before the series gets no row; one that an earlier part
+    added gets a row for each further creation. Which groups the series added is written
+    down before the hub, so that a repeated part finds it.
+    """
+    spark, path = batch_groups.sparkSession, table_path(root, SERIES_TABLE)
+    own = read_parquet_or_empty(spark, path, "hk_group_id bigint, batch_id bigint, series string")
+    own = own.where(F.col("series") == F.lit(series)).select("hk_group_id").distinct()
+    before = stored.select("hk_group_id").distinct().join(own, "hk_group_id", "left_anti")
+    added = batch_groups.select("hk_group_id").distinct().join(before, "hk_group_id", "left_anti").checkpoint()
+    write_by_batch(added.withColumn("series", F.lit(series)), path, part)
+    rows = batch_groups.join(added, "hk_group_id", "left_semi")
+    same = (rows["hk_group_id"] == stored["hk_group_id"]) & rows["registration_dt"].eqNullSafe(stored["registration_dt"])
+    return rows.join(stored, same, "left_anti")
 
 
 def load_incremental(
@@ -160,39 +170,42 @@ def load_incremental(
     load_dt: dt.datetime,
     load_src: str = DEFAULT_SOURCE,
     *,
-    batch_id: int = 0,
+    series: str | None = None,
+    part: int = 0,
 ) -> dict[str, int]:
     """Append the new rows of ``log`` to the vault under ``root``; returns rows added.
 
     Hubs take new keys from ``log``. The link and satellite take resolved rows of ``log``
-    plus rows held from earlier batches, where a group is known if it is created in
-    ``log`` or already in the group hub. Unresolved rows of ``log`` are written to the
-    quarantine partition of ``batch_id``. ``quarantine`` in the result counts the rows
-    still unresolved after this batch, held ones included.
+    plus the rows that earlier loads left unresolved, where a group is known if it is
+    created in ``log`` or already in the group hub. ``quarantine`` in the result counts the
+    rows unresolved after this load, earlier ones included; a row that is held already is
+    not held again.
+
+    Parts of one ``series``, such as the batches of a stream, add up to what a single load
+    of all their rows gives: each part counts its rows once, however often it is repeated.
     """
     # Each stored table is listed once; the satellite keeps its date column for pruning.
     existing = {spec.name: read_table(spark, root, spec) for spec in (H_USERS, H_GROUPS, L_USER_GROUP)}
     stored_satellite = read_table(spark, root, S_AUTH_HISTORY, with_partition=True)
-    satellite_dates = partition_column(S_AUTH_HISTORY)
-    # The batch is read by six sub-plans and the held rows by three; keep both for the
-    # length of this load (a lost block is recomputed from its lineage).
+    load_name = None if series is None else f"{series}-{part}"
+    held, number = held_rows(spark, root, load_name)
+    # The batch is read by six sub-plans; keep it for the length of this load (a lost
+    # block is recomputed from its lineage).
     batch = log.select(*LOG_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    held = held_rows(spark, root, batch_id, stored_satellite, satellite_dates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        candidates = batch.unionByName(held)
-        # Every candidate set below is a distinct subset of these rows, so their number
-        # bounds all of them; it decides whether stored tables are probed with a
-        # broadcast of the batch instead of being shuffled.
-        rows = batch.count() + held.count()
-        probe_keys = V.fits_broadcast(spark, rows, V.KEY_ROW_BYTES)
-        probe_payloads = V.fits_broadcast(spark, rows, V.PAYLOAD_ROW_BYTES)
-        dates = distinct_dates(candidates, "datetime")
-        new_by_key = V.new_by_key_probing if probe_keys else V.new_by_key
+        candidates = batch.unionByName(held.select(*LOG_COLUMNS))
         known = V.known_group_keys(batch, existing[H_GROUPS.name]).checkpoint()
+        groups = V.hub_groups(batch, load_dt, load_src)
+        unresolved = V.quarantine_rows(batch, known)
+        if series is None:
+            groups = V.new_by_key_probing(groups, existing[H_GROUPS.name], "hk_group_id")
+            unresolved = unresolved.exceptAll(held)
+        else:
+            groups = _series_groups(groups, existing[H_GROUPS.name], root, series, part)
         new_rows = {
-            H_USERS.name: new_by_key(V.hub_users(batch, load_dt, load_src), existing[H_USERS.name], "hk_user_id"),
-            H_GROUPS.name: new_by_key(V.hub_groups(batch, load_dt, load_src), existing[H_GROUPS.name], "hk_group_id"),
-            L_USER_GROUP.name: new_by_key(
+            H_USERS.name: V.new_by_key_probing(V.hub_users(batch, load_dt, load_src), existing[H_USERS.name], "hk_user_id"),
+            H_GROUPS.name: groups,
+            L_USER_GROUP.name: V.new_by_key_probing(
                 V.link_rows(candidates, known, load_dt, load_src),
                 existing[L_USER_GROUP.name],
                 "hk_l_user_group_activity",
@@ -200,25 +213,23 @@ def load_incremental(
             S_AUTH_HISTORY.name: V.new_satellite_rows_pruned(
                 V.satellite_rows(candidates, known, load_dt, load_src),
                 stored_satellite,
-                date_column=satellite_dates,
-                dates=dates,
-                probe=probe_payloads,
+                date_column=partition_column(S_AUTH_HISTORY),
+                dates=distinct_dates(candidates, "datetime"),
             ),
         }
+        # Worked out before the hubs change, and stored last: a load that fails midway is
+        # repeated with the same held rows.
+        still_held = V.quarantine_rows(held.select(*LOG_COLUMNS), known).unionByName(unresolved).checkpoint()
         added: dict[str, int] = {}
         for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY):
             df, obs = _count(new_rows[spec.name], spec.name)
             write_table(df, root, spec, "append")
             added[spec.name] = observed_rows(obs, new_rows[spec.name])
-        unresolved = V.quarantine_rows(batch, known)
-        df, obs = _count(unresolved, QUARANTINE_TABLE)
-        write_by_batch(df, table_path(root, QUARANTINE_TABLE), batch_id)
-        # Rows still held: this batch's unresolved rows plus held rows that stay unresolved.
-        added[QUARANTINE_TABLE] = observed_rows(obs, unresolved) + V.quarantine_rows(held, known).count()
+        _write_held(still_held, root, number, load_name or f"load-{number}", "dynamic")
+        added[QUARANTINE_TABLE] = still_held.count()
         return added
     finally:
         batch.unpersist()
-        held.unpersist()
 
 
 def stored_counts(spark: SparkSession, root: str) -> dict[str, int]:
@@ -240,8 +251,8 @@ def load_in_batches(
     # Sizes are counted once, then advanced by the rows each append observed writing.
     totals = stored_counts(spark, root)
     sizes = []
-    for i, batch in enumerate(batches, start=1):
-        added = load_incremental(spark, batch, root, load_dt, load_src, batch_id=i)
+    for batch in batches:
+        added = load_incremental(spark, batch, root, load_dt, load_src)
         totals = {name: totals[name] + added[name] for name in totals}
         sizes.append({**totals, "unresolved": added[QUARANTINE_TABLE]})
     return sizes

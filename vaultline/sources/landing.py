@@ -23,7 +23,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultline.config import broadcast_limit_bytes
 
 # The four feeds fetched from the bucket; only the group log is parsed into staging.
 FEEDS = ("group_log", "users", "groups", "dialogs")
@@ -92,7 +91,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
             - (F.sum("_lines").over(per_file) - 1),
         }
     )
-    numbered = lines.join(_maybe_broadcast(splits, _split_bound(raw)), ["file_name", "block_start"]).withColumn(
+    numbered = lines.join(splits, ["file_name", "block_start"]).withColumn(
         "line_no", F.col("_offset") + F.col("_row") - F.col("_first_row") + 1
     )
     restore_bom = (F.col("line_no") == 1) & F.col("_missing").isin(3, 4) & ~F.col("value").startswith(BYTE_ORDER_MARK)
@@ -103,33 +102,6 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-# Bytes per row of the per-split table: an object name and six numbers, generously.
-_SPLIT_ROW_BYTES = 512
-
-
-def _split_bound(raw: DataFrame) -> int | None:
-    """Upper bound on the number of splits of a scan: files plus scan partitions.
-
-    Each object is cut into chunks of at most the split size and the planner packs those
-    chunks into partitions of about that size, so there are never more chunks than files
-    plus partitions. Both numbers come from planning; no job runs.
-    """
-    try:
-        return len(raw.inputFiles()) + raw.rdd.getNumPartitions()
-    except Exception:
-        return None
-
-
-def _maybe_broadcast(splits: DataFrame, bound: int | None) -> DataFrame:
-    """Broadcast the per-split table only when its proven size fits the broadcast limit."""
-    if bound is None:
-        return splits
-    limit_bytes = broadcast_limit_bytes(splits.sparkSession)
-    if 0 < bound * _SPLIT_ROW_BYTES <= limit_bytes:
-        return F.broadcast(splits)
-    return splits
-
-
 def scan_text(spark: SparkSession, paths: str | list[str], *, stream: bool = False, **options) -> DataFrame:
     """Text scan of landing objects with the metadata that :func:`number_lines` needs."""
     reader = spark.readStream if stream else spark.read
