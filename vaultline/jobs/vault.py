@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.keys import hash_key, hash_key_sql, pair_key_sql
 from vaultline.jobs.common import REPORT_LOAD_DT, REPORT_LOAD_SRC, existing_vault, read
 from vaultline.model import LOG_COLUMNS
+from vaultline.operators import membership
 from vaultline.operators import lookups as L
 from vaultline.operators import profiling as P
 from vaultline.operators import vault as V
@@ -240,3 +241,8 @@ FROM vault_s_auth_history s
 LEFT JOIN link k ON s.hk_l_user_group_activity = k.hk_l_user_group_activity
 LEFT JOIN users u ON k.pair.u = u.hk_user_id
 LEFT JOIN groups g ON k.pair.g = g.hk_group_id"""
+
+
+def membership_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each user belonged to each group, open stays included."""
+    return membership.membership_periods(group_log(spark, tables_dir))
