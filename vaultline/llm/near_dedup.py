@@ -10,7 +10,7 @@ never made, so a signature costs little more than one hash per run.
 
 Signatures are cut into bands; texts that agree in a band share a bucket. In each bucket
 all texts are compared with a pivot, by the true overlap of their multisets. Where a bucket
-still holds texts of different groups, further pivots follow, four times as many each
+still holds texts of different groups, further pivots follow, sixteen times as many each
 round, until every pair of a bucket is either compared or known to be in one group. A
 bucket of copies is settled by its first pivot, so pairs within a group are never listed.
 Texts with too many runs that no other text holds can't be linked, and leave after the
@@ -34,6 +34,7 @@ BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 PIECE = 1 << 19
 TOGETHER = 1 << 16
+GROWTH = 16
 
 # Bytes that belong to words (digits, letters in lower case, parts of other characters).
 _IN_WORD = np.array([48 <= c <= 57 or 97 <= c <= 122 or c >= 128 for c in range(256)])
@@ -206,7 +207,7 @@ def components(links: DataFrame) -> DataFrame:
     the way that is left. Every round is written out.
     """
     both = links.select("left", "right").union(links.select("right", "left"))
-    both = stored(both.distinct(), "links")
+    both = stored(both, "links")
     labels = stored(both.groupBy(F.col("left").alias("id")).agg(F.least("id", F.min("right")).alias("label")), "labels")
     while True:
         near = (
@@ -215,11 +216,11 @@ def components(links: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("near"))
         )
         lower = stored(labels.join(near, "id").select("id", "label", F.least("label", "near").alias("next")), "labels")
+        if lower.filter("label != next").isEmpty():
+            return labels
         jump = lower.select(F.col("id").alias("next"), F.col("next").alias("jump"))
         moved = stored(lower.join(jump, "next").select("id", "label", F.least("next", "jump").alias("next")), "labels")
         labels = moved.select("id", F.col("next").alias("label"))
-        if moved.filter("label != next").isEmpty():
-            return labels
 
 
 def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,12 +278,12 @@ def _linked(members: DataFrame, texts: DataFrame, bands: DataFrame, similarity:
         # The text with the fewest runs of its own is the likeliest source of the others.
         central = Window.partitionBy("bucket").orderBy(F.desc(F.col("shared") / F.col("size")), "id")
         # It may be in the largest group already; after that, only texts outside need a turn.
-        some = members if pivots_each <= 4 else members.filter("label != base")
+        some = members if pivots_each <= GROWTH else members.filter("label != base")
         pivots = some.withColumn("rank", F.row_number().over(central)).filter(F.col("rank") <= pivots_each)
         pivots = pivots.select("bucket", *[F.col(c).alias(f"pivot_{c}") for c in ("id", "label", "size", "shared", "bands")])
         pivots = stored(pivots, "pivots")
         possible = F.least("shared", "pivot_shared") >= _overlap(F.col("size") + F.col("pivot_size"), similarity)
-        if pivots_each > 4:
+        if compared is not None:
             # Texts that share several buckets are compared in the first of them.
             possible &= F.col("bucket") == F.get(F.array_intersect("bands", "pivot_bands"), F.lit(0))
         pairs = (
@@ -309,7 +310,7 @@ def _linked(members: DataFrame, texts: DataFrame, bands: DataFrame, similarity:
         members = stored(members.drop("label", "base").join(done, ["bucket", "id"], "left_anti"), "members")
         if first:
             members = stored(_promising(members, sets, bands, similarity), "members")
-        pivots_each *= 4
+        pivots_each *= GROWTH
 
 
 def near_duplicates(
