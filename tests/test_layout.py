@@ -87,3 +87,7 @@ def test_compaction_keeps_rows_and_refuses_its_input(spark, scratch, satellite):
     satellite.write.parquet(source)
     with pytest.raises(ValueError):
         Y.compact_by_age(spark.read.parquet(source), source, "event_dt", AS_OF)
+
+
+def test_file_count_grows_with_the_rows(spark):
+    assert [Y.file_count(spark.range(n), rows_per_file=10) for n in (0, 10, 11, 35, 100)] == [1, 1, 2, 4, 16]

@@ -18,10 +18,6 @@ from vaultline.model import VAULT
 from vaultline.plans import layout as Y
 
 
-def _num_files(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-
-
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each vault table partitioned by date; rows per stored date, read back."""
     root = fresh_folder(spark, "partitioned")
@@ -43,11 +39,11 @@ def write_bucketed(spark: SparkSession, tables_dir: str, num_buckets: int | None
     """Store each vault table bucketed by its hash key (the link by its user key)."""
     root = fresh_folder(spark, "bucketed")
     run = uuid.uuid4().hex[:8]
-    buckets = num_buckets or _num_files(spark)
     tables = existing_vault(spark, tables_dir)
     parts = []
     for spec in VAULT:
         name = f"{EXISTING_VAULT[spec.name]}_bucketed_{run}"
+        buckets = num_buckets or Y.file_count(tables[spec.name])
         Y.write_bucketed(spark, tables[spec.name], name, f"{root}/{spec.name}", spec.bucket_column, buckets, spec.sort_column)
         parts.append(
             spark.table(name)
@@ -69,7 +65,7 @@ def write_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     for spec in VAULT:
         path = f"{root}/{spec.name}"
         tiebreak = spec.primary_key or spec.bucket_column
-        Y.write_sorted(tables[spec.name], path, spec.sort_column, tiebreak, _num_files(spark))
+        Y.write_sorted(tables[spec.name], path, spec.sort_column, tiebreak, Y.file_count(tables[spec.name]))
         stored = spark.read.parquet(path)
         parts.append(
             stored.agg(

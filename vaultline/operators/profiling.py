@@ -42,7 +42,7 @@ def top_keys(log: DataFrame, key: str = "group_id", k: int = 20) -> DataFrame:
 
 # Items a frequent-items sketch tracks. Its error on any count is below about
 # 3.5 / (this many) of all rows, far inside the 0.1% tolerance of a hot-key report.
-SKETCH_ITEMS = 100_000
+SKETCH_ITEMS = 16_000
 
 
 def approx_hot_keys(

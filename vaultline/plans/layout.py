@@ -76,6 +76,16 @@ def write_bucketed(
     writer.saveAsTable(table)
 
 
+def file_count(df: DataFrame, rows_per_file: int = 4_000_000) -> int:
+    """Files or buckets for ``df``: a power of two that grows with its rows.
+
+    Bucket counts that are powers of two divide each other, so tables of different sizes
+    can still be joined without a shuffle.
+    """
+    wanted = -(-df.count() // rows_per_file)
+    return 1 << max(wanted - 1, 0).bit_length()
+
+
 def write_sorted(df: DataFrame, path: str, sort_column: str, tiebreak: str, num_files: int) -> None:
     """Store ``df`` in ``num_files`` range-partitioned files, ascending by ``sort_column``.
 
