@@ -17,7 +17,6 @@ from vaultline.jobs.ingest import parsed_group_log_sql as _parsed_sql
 from vaultline.jobs.common import REPORT_LOAD_DT, REPORT_LOAD_SRC, read
 from vaultline.jobs.vault import group_log
 from vaultline.model import LOG_COLUMNS
-from vaultline.operators import vault as V
 from vaultline.plans.staging import StagingPaths, refresh_staging
 from vaultline.plans.vault_load import (
     REPORT_NAMES,
@@ -54,13 +53,13 @@ def vault_refresh_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     When rows are unresolved the rebuild is refused before anything is written and the
     report lists them; otherwise the rebuild runs and the report is empty.
     """
-    log = group_log(spark, tables_dir)
     root = fresh_folder(spark, "vault")
+    unresolved: dict[str, int] = {}
     try:
-        refresh_vault(spark, log, root, REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="fail")
-    except UnresolvedRowsError:
-        pass
-    return V.unresolved_counts(log, V.known_group_keys(log))
+        refresh_vault(spark, group_log(spark, tables_dir), root, REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="fail")
+    except UnresolvedRowsError as err:
+        unresolved = err.counts
+    return spark.createDataFrame(list(unresolved.items()), "reason string, row_count bigint")
 
 
 def stage_and_vault_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
