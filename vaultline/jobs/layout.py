@@ -169,4 +169,4 @@ WRITE_SORTED_SQL = " UNION ALL ".join(
 
 SATELLITE_DATE_RANGE_SQL = """
 SELECT * FROM vault_s_auth_history
-WHERE CAST(event_dt AS DATE) BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'"""
+WHERE CAST(event_dt AS DATE) BETWEEN DATE '2023-06-01' AND DATE '2023-06-30'"""
