@@ -129,3 +129,14 @@ def test_side_feeds_keep_commas_in_messages_and_type_fields(spark):
     groups = {r.line_no: (r.status, r.reason, r.is_private) for r in parse_side_feed(lines, "groups").collect()}
     assert groups[2] == ("accepted", None, True)
     assert groups[3][:2] == ("rejected", "bad_boolean")
+
+
+def test_side_feeds_job_returns_typed_rows_of_every_feed(spark, small_tables):
+    from vaultline.jobs.ingest import side_feed_counts, side_feeds_parse
+
+    rows = side_feeds_parse(spark, small_tables)
+    types = dict(rows.dtypes)
+    assert (types["id"], types["age"], types["is_private"], types["message_ts"]) == ("bigint", "bigint", "boolean", "timestamp_ntz")
+    counts = {r.feed: r.line_count for r in side_feed_counts(spark, small_tables).where("status = 'accepted'").collect()}
+    assert {r["feed"]: r["count"] for r in rows.groupBy("feed").count().collect()} == counts and len(counts) == 3
+    assert rows.where("feed = 'dialogs' and message_id is null or feed <> 'dialogs' and id is null").count() == 0

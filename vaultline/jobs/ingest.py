@@ -16,7 +16,7 @@ from vaultline.model import GROUP_LOG
 from vaultline.plans.staging import parse_group_log
 from vaultline.sources.delimited import STATUS_REJECTED, accepted_rows, rejected_lines
 from vaultline.sources.landing import FEEDS, select_feeds
-from vaultline.sources.side_feeds import SIDE_FEEDS, parse_side_feed
+from vaultline.sources.side_feeds import SIDE_FEEDS, parse_side_feed, side_feed_table
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,12 +79,18 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def side_feeds_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the users, groups and dialogs feeds; accepted and refused lines per feed.
+    """Typed rows of the users, groups and dialogs feeds, with their feed and origin.
 
-    The typed tables themselves come from :func:`vaultline.sources.side_feeds.parse_side_feed`;
-    this job reports how each feed's lines fared, which is what feed monitoring reads.
+    A row has the columns of all three feeds; those of the other feeds are NULL.
     """
     lines = landing(spark, tables_dir)
+    users, groups, dialogs = (side_feed_table(lines, feed).select(F.lit(feed).alias("feed"), "*") for feed in SIDE_FEEDS)
+    return users.unionByName(groups, allowMissingColumns=True).unionByName(dialogs, allowMissingColumns=True)
+
+
+def side_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and refused lines of the users, groups and dialogs feeds, for feed monitoring."""
+    lines = landing(spark, tables_dir)
     parts = []
     for feed in SIDE_FEEDS:
         parsed = parse_side_feed(lines, feed)
