@@ -100,3 +100,39 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert got[6].emptied and got[6].lines_removed == 3
     assert got[7].text.strip() == f"{own[7]}\n\n{own[8]}"
     assert without_repeats(table.limit(0)).count() == 0
+
+
+def _later_words(texts, words):
+    """The places of words in a run that occurred before, by comparing every run."""
+    first, gone = {}, {i: set() for i in texts}
+    for i, text in sorted(texts.items()):
+        split = text.split()
+        for at in range(len(split) - words + 1):
+            of, start = first.setdefault(tuple(split[at : at + words]), (i, at))
+            if (of, start) != (i, at):
+                gone[i].update(range(max(at, start + words) if of == i else at, at + words))
+    return gone
+
+
+def test_passages_inside_lines_go_word_by_word(spark):
+    passage = _prose(53)
+    texts = {
+        1: f"{_prose(70)} {passage} {_prose(30)}",
+        2: f"{_prose(9)} {passage} {_prose(80)}",
+        3: f"{_prose(20)}\n{_prose(5)} {passage.replace(' ', chr(10), 3)} {_prose(6)}\n{_prose(8)}",
+        4: " ".join(["again"] * 300),
+        5: " ".join(["once more"] * 90),
+        6: f"{_prose(10)} {' '.join(passage.split()[:49])}",  # one word too short to go
+    }
+    long = _prose(600).split()
+    for i in range(7, 40):  # runs of 30 to 90 words from one text, some of them overlapping
+        cuts = [(at, at + RNG.randint(30, 90)) for at in RNG.sample(range(500), 3)]
+        texts[i] = " ".join(f"{_prose(4)} {' '.join(long[a:b])}" for a, b in cuts)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in without_repeats(table).collect()}
+    gone = _later_words(texts, 50)
+    assert len(gone[2]) >= 53 and len(gone[4]) == 250 and not gone[6]
+    for i, text in texts.items():
+        assert got[i].text.split() == [w for at, w in enumerate(text.split()) if at not in gone[i]]
+        assert got[i].words_removed == len(gone[i])
+    assert [len(line.split()) for line in got[3].text.split("\n")] == [20, 5, 6, 8]

@@ -1,146 +1,208 @@
-"""Repeated passages, found by winnowing over line hashes.
+"""Repeated passages, found by fingerprints of word runs.
 
-Lines are hashed, and every short stretch of lines of at least half the shortest passage
-gives a fingerprint. Of the fingerprints inside each window as long as the shortest
-passage, only the smallest is kept. Two equal passages hold equal windows, so they share a
-kept fingerprint: every repeated passage is found from a fraction of the fingerprints.
+A passage is a run of words, wherever it starts and ends: inside a line, or over many. Every
+window as long as the shortest passage gets a mark, the hash of half a window of words from
+the first anchor in it. Anchors are places chosen by the words there alone, so equal windows
+have equal marks, and neighbouring windows mostly share one. Windows that share a mark form
+a stretch, which is hashed as a whole.
 
-Windows whose fingerprint occurs more than once are then matched in full. A match is
-extended both ways, forward by windows that start at a line and backward by windows that
-end at one, until the lines differ. Of equal passages the first stays, in the order of ids
-and lines; later ones are deleted.
+Only marks that occur more than once are looked at further. Equal stretches repeat each
+other in full. Where stretches with one mark differ, as they do at the ends of a passage,
+one of each kind is compared window by window, which extends a match word by word both ways.
+Of equal passages the first stays, in the order of ids and places; later ones are deleted.
 
-All steps are DataFrame operations. A very common line is one row per task after partial
+All steps are DataFrame operations. A very common passage is one row per task after partial
 aggregation, and adaptive joins split it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.llm.steps import stored
 
-# A line is cut before the next one that isn't blank, so blank lines stay with the line above.
-LINE_END = r"\n(?=[^\n]*\S)"
+# The characters that \s stands for.
+BLANKS = " \t\n\x0b\f\r"
+# One place in so many is an anchor.
+ANCHOR_EVERY = 8
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """``id, line, hash, start, end``: every line, with the words of its text before and after it."""
-    line = F.regexp_replace(F.btrim("value", F.lit(" \t\r\n")), r"\s+", " ")
-    words = F.greatest(F.regexp_count(F.col("value"), F.lit(r"\S+")), F.lit(1)).cast("long")
-    split = texts.select("id", F.posexplode(F.split("text", LINE_END)).alias("line", "value"))
-    so_far = Window.partitionBy("id").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        split.select("id", "line", F.xxhash64(line).alias("hash"), words.alias("words"))
-        .withColumn("end", F.sum("words").over(so_far))
-        .select("id", "line", "hash", (F.col("end") - F.col("words")).alias("start"), "end")
-    )
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once per row however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _rows(texts: DataFrame, structs: Column) -> DataFrame:
+    """``id`` and the fields of each struct. An outer generator works ``structs`` out once, not again in a filter."""
+    return texts.select("id", F.inline_outer(structs)).filter("start is not null")
+
+
+def _hashes(text: str) -> Column:
+    """The hash of every word of a text."""
+    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), r"\s+"), lambda word: F.xxhash64(word))
+
+
+def _run(hashes: Column, start: Column, length: Column | int) -> Column:
+    """The hash of ``length`` words from the word ``start``, counted from 0."""
+    return F.xxhash64(F.slice(hashes, start + 1, length))
 
 
-def _windows(lines: DataFrame, words: int) -> DataFrame:
-    """Forward and backward windows of at least ``words`` words with their kept fingerprint.
+def _stretches(texts: DataFrame, words: int) -> DataFrame:
+    """``id, start, more, mark, key``: the windows of every text, by stretches with one mark.
 
-    ``key`` is the hash of all lines of a window, ``mark`` its smallest fingerprint.
+    A stretch has the windows that start at ``start`` and at the ``more`` words after it;
+    ``key`` is the hash of all its words.
     """
-    half = words // 2
-    ahead = Window.partitionBy("id").orderBy("start")
-    back = Window.partitionBy("id").orderBy("end")
-    total = F.max("end").over(Window.partitionBy("id"))
-
-    def content(frame) -> Column:
-        return F.xxhash64(F.collect_list("hash").over(frame))
-
-    forward = (
-        lines.withColumn("total", total)
-        .withColumn("print", content(ahead.rangeBetween(0, half - 1)))
-        .withColumn("mark", F.min("print").over(ahead.rangeBetween(0, words - half)))
-        .withColumn("key", content(ahead.rangeBetween(0, words - 1)))
-        .filter(F.col("total") - F.col("start") >= words)
-        .select("id", "line", F.lit(True).alias("forward"), "mark", "key")
-    )
-    backward = (
-        lines.withColumn("print", content(back.rangeBetween(1 - half, 0)))
-        .withColumn("mark", F.min("print").over(back.rangeBetween(half - words, 0)))
-        .withColumn("key", content(back.rangeBetween(1 - words, 0)))
-        .filter(F.col("end") >= words)
-        .select("id", "line", F.lit(False).alias("forward"), "mark", "key")
-    )
-    return forward.unionByName(backward)
+    half = max(words // 2, 1)
+    reach = words - half
+
+    def anchors(h: Column) -> Column:
+        """Places of anchors, between the places before the first word and after the last half window."""
+        places = F.sequence(F.lit(0), F.size(h) - half)
+        chosen = F.filter(
+            places,
+            lambda i: F.get(h, i).bitwiseXOR(F.shiftright(F.get(h, i + (half - 1)), 7)).bitwiseAND(F.lit(ANCHOR_EVERY - 1)) == 0,
+        )
+        return F.concat(F.array(F.lit(-1)), chosen, F.array(F.size(h) - half + 1))
+
+    def filled(places: Column) -> Column:
+        """The places, and the start of each window that has no anchor: it is its own."""
+
+        def one(at: Column, i: Column) -> Column:
+            before = F.get(places, i - 1)
+            alone = F.sequence(before + 1, at - reach - 1)
+            return F.when(at - before > reach + 1, F.concat(alone, F.array(at))).otherwise(F.array(at))
+
+        return F.flatten(F.transform(places, one))
+
+    def hashed(h: Column, places: Column) -> Column:
+        def one(at: Column, i: Column) -> Column:
+            start = F.greatest(F.get(places, i - 1) + 1, at - reach)
+            more = F.least(at, F.size(h) - words) - start
+            found = F.struct(
+                start.alias("start"), more.alias("more"), _run(h, at, half).alias("mark"), _run(h, start, more + words).alias("key")
+            )
+            return F.when((i > 0) & (more >= 0), found)
+
+        return F.array_compact(F.transform(places, one))
+
+    def of_text(h: Column) -> Column:
+        found = _with(anchors(h), lambda a: _with(filled(a), lambda places: hashed(h, places)))
+        return F.when(F.size(h) >= words, found)
 
+    return _rows(texts, _with(_hashes("text"), of_text))
 
-def repeated_lines(texts: DataFrame, words: int) -> DataFrame:
-    """``id, line, first_id`` of every line of the texts that repeat a passage.
 
-    ``first_id`` names a text that holds the passage before; it is null for lines outside
-    one. ``texts`` has ``id`` and ``text``.
+def _later(found: DataFrame, firsts: DataFrame, by: list[str]) -> DataFrame:
+    """``id, start, more, first``: what occurs in ``found`` after its first place."""
+    return found.join(firsts.select(*by, "first"), by).filter(F.struct("id", "start") > F.col("first")).select("id", "start", "more", "first")
+
+
+def repeated_words(texts: DataFrame, words: int) -> DataFrame:
+    """``id, start, end, first_ids``: the runs of words in ``texts`` that repeat a passage.
+
+    ``start`` is the first word of a run, counted from 0, and ``end`` the word after it.
+    Runs of a text don't touch. ``first_ids`` names texts that hold the passages before.
+    ``texts`` has ``id`` and ``text``.
     """
-    lines = stored(_lines(texts), "lines")
-    windows = stored(_windows(lines, words), "line-windows")
+    first = F.min(F.struct("id", "start")).alias("first")
+    stretches = stored(_stretches(texts, words), "stretches")
     # The counts are written out, so that the joins shuffle both sides themselves and a very
     # common key can be split over tasks.
-    kind, same = ["forward", "mark"], ["forward", "key"]
-    common = stored(windows.groupBy(*kind).agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "common-marks")
-    candidates = stored(windows.join(common, kind), "candidate-windows")
-    first = F.min(F.struct("id", "line")).alias("first")
-    firsts = stored(candidates.groupBy(*same).agg(first, F.count("*").alias("n")).filter("n > 1").drop("n"), "first-windows")
-    later = (
-        candidates.join(firsts, same)
-        .filter(F.struct("id", "line") > F.col("first"))
-        .groupBy("id", "line")
-        .agg(
-            F.max(F.when(F.col("forward"), F.col("first.id"))).alias("ahead_of"),
-            F.max(F.when(~F.col("forward"), F.col("first.id"))).alias("back_of"),
-        )
+    common = stored(stretches.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "common-marks")
+    candidates = stored(stretches.join(common, "mark"), "candidate-stretches")
+    firsts = stored(candidates.groupBy("mark", "key").agg(first, F.max("more").alias("more")), "first-stretches")
+    mixed = stored(firsts.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "mixed-marks")
+    open_ends = (
+        firsts.join(mixed, "mark")
+        .groupBy(F.col("first.id").alias("id"))
+        .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "more")).alias("ends"))
     )
-    later = stored(later, "later-windows")
-    # A line is covered if a repeated window that starts at or before it reaches it, or one
-    # that ends at or after it does. Only texts with a repeat take part.
-    touched = lines.join(later.select("id").distinct(), "id", "left_semi").join(later, ["id", "line"], "left")
-    before = Window.partitionBy("id").orderBy("start").rangeBetween(1 - words, 0)
-    after = Window.partitionBy("id").orderBy("end").rangeBetween(0, words - 1)
-    found = F.coalesce(F.max("ahead_of").over(before), F.max("back_of").over(after))
-    return touched.withColumn("first_id", found).select("id", "line", "first_id")
+
+    def each_window(h: Column) -> Column:
+        def of_end(end: Column) -> Column:
+            starts = F.sequence(end["start"], end["start"] + end["more"])
+            return F.transform(starts, lambda s: F.struct(s.alias("start"), F.lit(0).alias("more"), _run(h, s, words).alias("key")))
+
+        return F.flatten(F.transform("ends", of_end))
+
+    windows = stored(_rows(texts.join(open_ends, "id"), _with(_hashes("text"), each_window)), "end-windows")
+    first_windows = stored(windows.groupBy("key").agg(first, F.count("*").alias("n")).filter("n > 1"), "first-windows")
+    later = _later(candidates, firsts, ["mark", "key"]).unionByName(_later(windows, first_windows, ["key"]))
+    # Where a passage overlaps its own repeat, the words of the first one stay.
+    own = F.when(F.col("first.id") == F.col("id"), F.col("first.start") + words)
+    runs = later.select(
+        "id", F.greatest("start", own).alias("start"), (F.col("start") + F.col("more") + words).alias("end"), F.col("first.id").alias("first_id")
+    )
+    in_order = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("first_id").alias("first_ids"))
+        .drop("run")
+    )
+
+
+def _without(text: str, runs: str) -> Column:
+    """The text without its ``runs`` of words; what stood on different lines stays on different lines."""
+
+    def kept(parts: Column) -> Column:
+        def before(run: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(F.col(runs), i - 1)["end"], F.lit(0))
+            part = F.array_join(F.slice(parts, start + 1, run["start"] - start), "")
+            gone = F.array_join(F.slice(parts, run["start"] + 1, run["end"] - run["start"]), "")
+            joins_lines = gone.contains("\n") & ~part.rlike(r"\n\s*\z")
+            return F.when(joins_lines, F.regexp_replace(part, r"\s+\z", "\n")).otherwise(part)
+
+        end = F.element_at(F.col(runs), -1)["end"]
+        start = F.array_join(F.transform(runs, before), "")
+        rest = F.array_join(F.slice(parts, end + 1, F.size(parts)), "")
+        return F.when(end < F.size(parts), F.concat(start, rest)).otherwise(F.regexp_replace(start, r"\s+\z", ""))
+
+    return _with(F.regexp_extract_all(text, F.lit(r"\S+\s*"), F.lit(0)), kept)
 
 
 def without_repeats(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 50
 ) -> DataFrame:
-    """All documents with ``text`` cleaned, and three further columns.
-
-    ``lines_removed`` counts the deleted lines, ``repeats_of`` lists the ids of documents
-    that hold the deleted passages, and ``emptied`` is true where nothing but repeats was
-    in the text. A passage is one or more whole lines with at least ``words`` words
-    together; shorter repeats stay. Lines are compared after trimming and with runs of
-    white space as one space; blank lines go with the line above. Null and empty texts come
-    back as they are. Ids must be unique. Columns of ``documents`` named like a new column
-    give way to it.
+    """All documents with ``text`` cleaned, and four further columns.
+
+    ``words_removed`` counts the deleted words and ``lines_removed`` the lines of which
+    nothing is left, ``repeats_of`` lists the ids of documents that hold the deleted
+    passages, and ``emptied`` is true where nothing but repeats was in the text. A passage
+    is a run of at least ``words`` words, wherever in its lines it starts and ends; shorter
+    repeats stay. White space between words plays no part in the comparison. Null and empty
+    texts come back as they are. Ids must be unique. Columns of ``documents`` named like a
+    new column give way to it.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter("text is not null")
     removed = (
-        repeated_lines(texts, words)
+        repeated_words(texts, words)
         .groupBy("id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("line", F.col("first_id").isNotNull().alias("gone")))).alias("lines"),
-            F.sort_array(F.collect_set("first_id")).alias("of"),
-            F.count("first_id").cast("int").alias("n"),
-        )
-        .select(
-            F.col("id").alias("__id"), F.col("lines.gone").alias("__gone"), F.col("of").alias("__of"), F.col("n").alias("__n")
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__runs"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("first_ids")))).alias("__of"),
+            F.sum(F.col("end") - F.col("start")).cast("int").alias("__n"),
         )
+        .withColumnRenamed("id", "__id")
     )
-    kept = F.array_join(
-        F.filter(
-            F.split(text_column, LINE_END), lambda _, i: ~F.get("__gone", i)
-        ),
-        "\n",
+    removed = stored(removed, "repeated-runs")
+    new = {"words_removed", "lines_removed", "repeats_of", "emptied"}
+    old = documents.select(*[c for c in documents.columns if c not in new])
+    joined = old.join(removed, old[id_column] == removed["__id"], "left").withColumn(
+        "__text", F.when(F.col("__n") > 0, _without(text_column, "__runs")).otherwise(F.col(text_column))
     )
-    new = {"lines_removed", "repeats_of", "emptied"}
-    joined = documents.join(removed, documents[id_column] == removed["__id"], "left")
-    text = F.when(F.col("__n") > 0, kept).otherwise(F.col(text_column))
+    lines = F.lit(r"\S[^\n]*")
+    fewer = F.regexp_count(F.col(text_column), lines) - F.regexp_count(F.col("__text"), lines)
     return joined.select(
-        *[text.alias(c) if c == text_column else F.col(c) for c in documents.columns if c not in new],
-        F.coalesce("__n", F.lit(0)).alias("lines_removed"),
+        *[F.col("__text").alias(c) if c == text_column else F.col(c) for c in old.columns],
+        F.coalesce("__n", F.lit(0)).alias("words_removed"),
+        F.when(F.col("__n") > 0, fewer).otherwise(0).alias("lines_removed"),
         F.coalesce("__of", F.array().cast(removed.schema["__of"].dataType)).alias("repeats_of"),
-        ((F.coalesce("__n", F.lit(0)) > 0) & (F.trim(text) == "")).alias("emptied"),
+        ((F.coalesce("__n", F.lit(0)) > 0) & (F.col("__text") == "")).alias("emptied"),
     )
