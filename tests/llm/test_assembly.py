@@ -104,3 +104,18 @@ def test_neighbours(spark):
     few = nearest_neighbours(table.filter("vec_id in (0, 7, 8)"), asks).collect()
     assert sorted(r.vec_id for r in few) == [7, 8]
     assert nearest_neighbours(table.limit(0), asks).count() == 0
+
+
+def test_very_long_texts_are_never_cut_inside_a_word():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    from vaultline.llm.packing import STRETCH, TextTokens
+
+    model = models.WordLevel({"[UNK]": 0, "word": 1, "é": 2}, unk_token="[UNK]")
+    tokenizer = Tokenizer(model)
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokens = TextTokens.__new__(TextTokens)
+    tokens.tokenizer = tokenizer
+    for text in ("word\n" * (STRETCH // 4), "word\té\t" * (STRETCH // 5), "x" * (STRETCH + 9) + " word", "é " + "x" * (2 * STRETCH)):
+        whole = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        assert tokens._general(text) == whole.tobytes()

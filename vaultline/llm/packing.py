@@ -26,6 +26,9 @@ from vaultline.llm.steps import stored
 END_ID = 0
 REMEMBERED = 1_000_000
 SHORT = 40
+STRETCH = 1 << 20
+SPACE = re.compile(r"[ \t\n\r]")
+LAST_SPACE = re.compile(r"[ \t\n\r][^ \t\n\r]*\Z")
 
 # Latin letters, digits and ASCII punctuation other than apostrophes and ``<``, which open
 # contractions and special tokens. Texts of these alone are read word by word.
@@ -52,11 +55,13 @@ class TextTokens:
         self.spelling = str.maketrans({c: "".join(piece for piece, _ in cut(c)) for c in letters})
 
     def _general(self, text: str) -> bytes:
-        """Ids by the tokenizer itself, in stretches cut at spaces."""
+        """Ids by the tokenizer itself, in stretches cut at white space only, so that no word is split."""
         out, at = [], 0
         while at < len(text):
-            end = at + (1 << 20)
-            end = end if end >= len(text) or (cut := text.rfind(" ", at, end)) <= at else cut
+            end = at + STRETCH
+            if end < len(text):
+                cut = LAST_SPACE.search(text, at + 1, end) or SPACE.search(text, end)
+                end = cut.start() if cut else len(text)
             out += self.tokenizer.encode(text[at:end], add_special_tokens=False).ids
             at = end
         return array("I", out).tobytes()
