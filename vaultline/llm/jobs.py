@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.llm.byte_bpe import decoded, encoded
 from vaultline.llm.exact_dedup import exact_duplicates
 from vaultline.llm.language import fit_language_model, language_of
 from vaultline.llm.line_dedup import without_repeats
@@ -20,6 +21,7 @@ from vaultline.llm.toxicity import ToxicityModel, fit_toxicity_model, toxicity_o
 from vaultline.llm.url_rules import ALLOW, BLOCK, judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # Which parts of the crawled sites may be used: host, start of the path, verdict.
 SITE_RULES = [
@@ -118,3 +120,16 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document's byte-level ids, and of the text they decode to."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    texts = _table(spark, tables_dir, "documents").select("doc_id", encoded(F.col("text"), file).alias("ids"))
+    found = texts.withColumn("decoded", decoded(F.col("ids"), file))
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
