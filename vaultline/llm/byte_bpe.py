@@ -28,7 +28,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # No word goes on from other characters into white space, so a text may be cut there.
 BETWEEN_WORDS = regex.compile(r"(?<=\S)(?=\s)")
 STRETCH = 1 << 20
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 SHORT = 40
 NO_PAIR = np.iinfo(np.int64).max
 
