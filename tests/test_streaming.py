@@ -91,7 +91,7 @@ def test_stream_vault_equals_one_incremental_load(spark, scratch):
     accepted = accepted_rows(parse_group_log(lines), GROUP_LOG).select(*LOG_COLUMNS)
     once = load_incremental(spark, accepted, os.path.join(scratch, "once"), LOAD_DT)
     assert {k: report[k] for k in once} == once
-    assert report["rejected"] == 3
+    assert report["rejects"] == 3
     vault = read_vault(spark, os.path.join(scratch, "s", "vault"))
     assert vault["s_auth_history"].where(F.col("hk_l_user_group_activity").isNull()).count() == 0
 
@@ -108,7 +108,7 @@ def test_vault_stream_is_independent_of_batching(spark, scratch):
             _land(source, f"group_log_00000{i}.csv", lines)
             if restart or i == len(objects) - 1:
                 for r in stream_vault_report(spark, source, root, LOAD_DT, **options).collect():
-                    whole = r.table_name in ("quarantine", "rejected")
+                    whole = r.table_name in ("quarantine", "rejects")
                     total[r.table_name] = r.rows_added + (0 if whole else total.get(r.table_name, 0))
         return total
 

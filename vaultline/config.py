@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # A table stored in buckets of one key column is joined in place also where the join has
+    # further keys; only the other side moves.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A date-partitioned write opens one file per task and date. With the default 1 MB
     # floor, adaptive execution folds a small write with many dates into one task that
     # opens every file in turn; a lower floor keeps such writes spread over the cores.

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.jobs.common import read
+from vaultline.config import fresh_folder
+from vaultline.jobs.common import read, union_all
 from vaultline.model import GROUP_LOG
-from vaultline.plans.staging import parse_group_log
+from vaultline.plans.staging import load_side_feeds, parse_group_log
 from vaultline.sources.delimited import STATUS_REJECTED, accepted_rows, rejected_lines
 from vaultline.sources.landing import FEEDS, select_feeds
-from vaultline.sources.side_feeds import SIDE_FEEDS, parse_side_feed, side_feed_table
+from vaultline.sources.side_feeds import SIDE_FEEDS, parse_side_feed, side_feed_fields, side_feed_table
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +89,27 @@ def side_feeds_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.unionByName(groups, allowMissingColumns=True).unionByName(dialogs, allowMissingColumns=True)
 
 
+def all_side_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of all users, groups and dialogs objects, early and late."""
+    columns = ("file_name", "line_no", "line")
+    return landing(spark, tables_dir).select(*columns).unionByName(read(spark, tables_dir, "side_feed_lines").select(*columns))
+
+
+def side_feed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the three feeds into typed tables and tables of refused lines; every stored row, with its feed."""
+    written = load_side_feeds(spark, all_side_feed_lines(spark, tables_dir), fresh_folder(spark, "side-feeds"))
+    types = side_feed_fields()
+    order = ("id", "chat_name", "country", "age", "admin_id", "group_name", "is_private", "registration_dt")
+    order += ("message_id", "message_ts", "message_from", "message_to", "message", "message_group")
+    columns = {"file_name": "string", "line_no": "bigint", "reason": "string", "line": "string"} | {n: types[n] for n in order}
+    parts = []
+    for table in written.columns:
+        rows = written.read(spark, table)
+        there = (F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items())
+        parts.append(rows.select(F.lit(table.removesuffix("_rej")).alias("feed"), *there))
+    return union_all(parts)
+
+
 def side_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and refused lines of the users, groups and dialogs feeds, for feed monitoring."""
     lines = landing(spark, tables_dir)

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from vaultline.config import fresh_folder
 from vaultline.jobs.ingest import parsed_group_log_sql as _parsed_sql
-from vaultline.jobs.common import REPORT_LOAD_DT, REPORT_LOAD_SRC, read
+from vaultline.jobs.common import AS_OF, REPORT_LOAD_DT, REPORT_LOAD_SRC, existing_vault, read, union_all
 from vaultline.jobs.vault import group_log
-from vaultline.model import LOG_COLUMNS
-from vaultline.plans.staging import StagingPaths, refresh_staging
+from vaultline.model import COLUMN_TYPES, VAULT
+from vaultline.plans import layout as Y
+from vaultline.plans.published import refresh_named_vault
+from vaultline.plans.side_load import load_side_vault
+from vaultline.plans.staging import STAGING_TABLE, load_side_feeds, refresh_staging
+from vaultline.plans.tables import table_path
 from vaultline.plans.vault_load import (
     REPORT_NAMES,
     UnresolvedRowsError,
@@ -34,8 +38,8 @@ def counts_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def stage_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace staging and rejects from the group-log landing lines; report both sizes."""
-    paths = StagingPaths.under(fresh_folder(spark, "staging"))
-    return counts_report(spark, refresh_staging(spark, read(spark, tables_dir, "landing_lines"), paths))
+    staged = refresh_staging(spark, read(spark, tables_dir, "landing_lines"), fresh_folder(spark, "staging"))
+    return counts_report(spark, staged.counts)
 
 
 def vault_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,11 +69,59 @@ def vault_refresh_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_and_vault_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging refresh, then a full vault rebuild from the staging just written."""
     root = fresh_folder(spark, "warehouse")
-    paths = StagingPaths.under(root)
-    counts = refresh_staging(spark, read(spark, tables_dir, "landing_lines"), paths)
-    staged = spark.read.parquet(paths.staging).select(*LOG_COLUMNS)
-    counts.update(refresh_vault(spark, staged, root, REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="quarantine"))
-    return counts_report(spark, counts)
+    staged = refresh_staging(spark, read(spark, tables_dir, "landing_lines"), f"{root}/staging")
+    log = staged.read(spark, STAGING_TABLE)
+    loaded = refresh_vault(spark, log, f"{root}/vault", REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="quarantine")
+    return counts_report(spark, staged.counts | loaded)
+
+
+# The names that the vault with one row per group is read by.
+EARLIEST_NAMES = {name: f"earliest_{name}" for name in REPORT_NAMES}
+
+
+def vault_refresh_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the named vault whose groups have one hub row each, at their earliest creation.
+
+    Returns every row of its four tables, read back by name, with ``table_name``.
+    """
+    root = fresh_folder(spark, "earliest-vault")
+    log = group_log(spark, tables_dir)
+    refresh_named_vault(
+        spark, log, root, EARLIEST_NAMES, REPORT_LOAD_DT, REPORT_LOAD_SRC, on_unresolved="quarantine", dedupe="earliest"
+    )
+    columns = ["hk_user_id", "user_id", "hk_group_id", "group_id", "registration_dt", "hk_l_user_group_activity"]
+    columns += ["user_id_from", "event", "event_dt", "load_dt", "load_src"]
+    return union_all(
+        [
+            spark.table(EARLIEST_NAMES[spec.name]).select(
+                F.lit(spec.name).alias("table_name"),
+                *(F.col(c) if c in spec.columns else F.lit(None).cast(COLUMN_TYPES[c]).alias(c) for c in columns),
+            )
+            for spec in VAULT
+        ]
+    )
+
+
+def vault_rollup_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll the existing vault up by age, load staging into it, and count old and new rows per period."""
+    root = fresh_folder(spark, "rolled-up-vault")
+    stored = existing_vault(spark, tables_dir)
+    for spec in VAULT:
+        Y.compact_by_age(stored[spec.name].select(*spec.columns), table_path(root, spec.name), spec.partition_source, AS_OF)
+
+    def periods() -> DataFrame:
+        return union_all(
+            [Y.period_counts(spark, table_path(root, s.name), AS_OF).withColumn("table_name", F.lit(s.name)) for s in VAULT]
+        )
+
+    before = periods().checkpoint()
+    load_incremental(spark, group_log(spark, tables_dir), root, REPORT_LOAD_DT, REPORT_LOAD_SRC)
+    both = periods().withColumn("kept", F.lit(0).cast("long")).unionByName(
+        before.withColumns({"kept": F.col("row_count"), "row_count": F.lit(0).cast("long")})
+    )
+    return both.groupBy("table_name", "tier", "period").agg(
+        F.sum("kept").alias("kept_rows"), (F.sum("row_count") - F.sum("kept")).alias("added_rows")
+    )
 
 
 def incremental_load_report(
@@ -80,6 +132,14 @@ def incremental_load_report(
     return spark.createDataFrame([(name, int(added[name])) for name in REPORT_NAMES], "table_name string, rows_added bigint")
 
 
+def side_feeds_report(spark: SparkSession, lines: DataFrame, root: str, load_dt: dt.datetime = REPORT_LOAD_DT) -> DataFrame:
+    """Parse the side feeds among ``lines`` into typed tables, then load these into the vault under ``root``."""
+    typed = load_side_feeds(spark, lines, f"{root}/side-feeds")
+    feeds = (typed.read(spark, feed) for feed in ("users", "groups", "dialogs"))
+    added = load_side_vault(spark, *feeds, root, load_dt, REPORT_LOAD_SRC)
+    return spark.createDataFrame(list(added.items()), "table_name string, rows_added bigint")
+
+
 # Time boundaries of the three ordered batches: before 2022, before mid-2023, the rest.
 BATCH_BOUNDS = (dt.datetime(2022, 1, 1), dt.datetime(2023, 7, 1))
 

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.jobs.common import REPORT_LOAD_DT
-from vaultline.model import LOG_COLUMNS
-from vaultline.operators import vault as V
-from vaultline.plans.tables import read_parquet_or_empty, read_table
-from vaultline.plans.vault_load import QUARANTINE_TABLE, held_rows, stored_counts
-from vaultline.model import H_GROUPS
+from vaultline.plans.held import QUARANTINE_TABLE, HeldRows
+from vaultline.plans.tables import read_parquet_or_empty
+from vaultline.plans.vault_load import stored_counts
 from vaultline.streaming.landing_stream import StreamPaths, line_outcomes, run_landing_stream
 
 
@@ -24,13 +22,6 @@ def stream_staging_report(spark: SparkSession, source_dir: str, root: str, **str
     return line_outcomes(spark, paths)
 
 
-def held_unresolved(spark: SparkSession, vault_root: str) -> DataFrame:
-    """Quarantined rows that still cannot resolve against the stored group hub."""
-    quarantine = held_rows(spark, vault_root)[0].select(*LOG_COLUMNS)
-    known = read_table(spark, vault_root, H_GROUPS).select("hk_group_id").distinct()
-    return V.quarantine_rows(quarantine, known)
-
-
 def stream_vault_report(
     spark: SparkSession,
     source_dir: str,
@@ -45,9 +36,9 @@ def stream_vault_report(
     run_landing_stream(spark, paths, load_dt=load_dt, **stream_options)
     after = stored_counts(spark, paths.vault)
     rows = [(name, int(after[name] - before[name])) for name in before]
-    rows.append((QUARANTINE_TABLE, held_unresolved(spark, paths.vault).count()))
+    rows.append((QUARANTINE_TABLE, HeldRows(spark, paths.vault).unresolved().count()))
     rejects = read_parquet_or_empty(spark, paths.rejects, "reason string")
-    rows.append(("rejected", rejects.count()))
+    rows.append(("rejects", rejects.count()))
     return spark.createDataFrame(rows, "table_name string, rows_added bigint")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.keys import hash_key, hash_key_sql, pair_key_sql
 from vaultline.jobs.common import REPORT_LOAD_DT, REPORT_LOAD_SRC, existing_vault, read
 from vaultline.model import LOG_COLUMNS
-from vaultline.operators import membership
+from vaultline.operators import invitations, membership
 from vaultline.operators import lookups as L
 from vaultline.operators import profiling as P
 from vaultline.operators import vault as V
@@ -103,6 +103,11 @@ def sat_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.new_satellite_rows(candidates, existing["s_auth_history"])
 
 
+def invitation_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invited user with their inviter and the user who started the chain of invitations."""
+    return invitations.invitation_origins(group_log(spark, tables_dir))
+
+
 def filter_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group creation events, by exact event text."""
     return V.creation_rows(group_log(spark, tables_dir))

@@ -28,9 +28,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.functions.audit import DEFAULT_SOURCE, with_audit
+from vaultline.functions.audit import DEFAULT_SOURCE
 from vaultline.functions.keys import hash_key
-from vaultline.model import CREATE_EVENT, LOG_COLUMNS, SATELLITE_PAYLOAD
+from vaultline.model import CREATE_EVENT, H_GROUPS, H_USERS, L_USER_GROUP, LOG_COLUMNS, S_AUTH_HISTORY, SATELLITE_PAYLOAD
+from vaultline.operators.loaders import new_rows, vault_rows
 
 REASON_NULL_USER = "null_user"
 REASON_UNKNOWN_GROUP = "unknown_group"
@@ -62,9 +63,7 @@ def hub_users(log: DataFrame, load_dt: dt.datetime, load_src: str = DEFAULT_SOUR
 
     Inviters (``user_id_from``) are plain satellite attributes and are not added.
     """
-    users = log.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    keyed = users.select(hash_key("user_id").alias("hk_user_id"), "user_id")
-    return with_audit(keyed, load_dt, load_src)
+    return vault_rows(log.where(F.col("user_id").isNotNull()), H_USERS, load_dt, load_src)
 
 
 def hub_groups(
@@ -76,41 +75,21 @@ def hub_groups(
     two rows with one key, which the primary-key check then reports. With ``earliest``
     each group keeps only its earliest non-NULL creation time, so the key stays unique.
     """
-    created = creation_rows(log).select("group_id", F.col("datetime").alias("registration_dt"))
+    created = creation_rows(log)
     if earliest:
-        created = created.groupBy("group_id").agg(F.min("registration_dt").alias("registration_dt"))
-    else:
-        created = created.distinct()
-    keyed = created.select(hash_key("group_id").alias("hk_group_id"), "group_id", "registration_dt")
-    return with_audit(keyed, load_dt, load_src)
+        created = created.groupBy("group_id").agg(F.min("datetime").alias("datetime"))
+    return vault_rows(created, H_GROUPS, load_dt, load_src)
 
 
 # Link and satellite -------------------------------------------------------------------
 
 
-def _resolved(distinct_rows: DataFrame, known_keys: DataFrame) -> DataFrame:
-    """Rows whose group key is among ``known_keys`` (which holds each key once).
-
-    An inner join against the distinct key set means the same as a semi join, but the
-    optimizer does not push it below the preceding ``distinct``: the log is reduced to
-    distinct rows before any row is shuffled by group key.
-    """
-    keyed = distinct_rows.withColumn("hk_group_id", hash_key("group_id"))
-    return keyed.join(known_keys.select("hk_group_id"), "hk_group_id", "inner")
-
-
 def link_rows(
     log: DataFrame, known_keys: DataFrame, load_dt: dt.datetime, load_src: str = DEFAULT_SOURCE
 ) -> DataFrame:
     """Link rows: one per distinct resolved (user, group) pair, keyed by both hub keys."""
-    pairs = log.where(F.col("user_id").isNotNull()).select("user_id", "group_id").distinct()
-    resolved = _resolved(pairs, known_keys).withColumn("hk_user_id", hash_key("user_id"))
-    keyed = resolved.select(
-        hash_key("hk_user_id", "hk_group_id").alias("hk_l_user_group_activity"),
-        "hk_user_id",
-        "hk_group_id",
-    )
-    return with_audit(keyed, load_dt, load_src)
+    users = log.where(F.col("user_id").isNotNull())
+    return vault_rows(users, L_USER_GROUP, load_dt, load_src, known={"hk_group_id": known_keys})
 
 
 def satellite_rows(
@@ -120,15 +99,8 @@ def satellite_rows(
 
     No change detection and no end dates: the satellite is an event history.
     """
-    events = log.where(F.col("user_id").isNotNull()).select(*LOG_COLUMNS).distinct()
-    resolved = _resolved(events, known_keys)
-    keyed = resolved.select(
-        hash_key(hash_key("user_id"), "hk_group_id").alias("hk_l_user_group_activity"),
-        "user_id_from",
-        "event",
-        F.col("datetime").alias("event_dt"),
-    )
-    return with_audit(keyed, load_dt, load_src)
+    users = log.where(F.col("user_id").isNotNull())
+    return vault_rows(users, S_AUTH_HISTORY, load_dt, load_src, known={"hk_group_id": known_keys})
 
 
 def quarantine_rows(log: DataFrame, known_keys: DataFrame) -> DataFrame:
@@ -161,15 +133,15 @@ def new_by_key(candidates: DataFrame, existing: DataFrame, key: str) -> DataFram
     return candidates.where(F.col(key).isNotNull()).join(targets, key, "left_anti")
 
 
-def new_satellite_rows(candidates: DataFrame, existing: DataFrame) -> DataFrame:
+def new_satellite_rows(
+    candidates: DataFrame, existing: DataFrame, payload: tuple[str, ...] = SATELLITE_PAYLOAD
+) -> DataFrame:
     """Satellite candidates absent from ``existing``, comparing the payload NULL-safely.
 
     ``user_id_from`` is often NULL, so an ordinary equality would never match and every
     replay would add the same rows again.
     """
-    target = existing.select(*[F.col(c).alias(f"_t_{c}") for c in SATELLITE_PAYLOAD])
-    cond = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in SATELLITE_PAYLOAD]
-    return candidates.join(target, cond, "left_anti")
+    return new_rows(candidates, existing, list(payload))
 
 
 def new_by_key_probing(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
@@ -189,6 +161,7 @@ def new_satellite_rows_pruned(
     *,
     date_column: str | None = None,
     dates: list | None = None,
+    payload: tuple[str, ...] = SATELLITE_PAYLOAD,
 ) -> DataFrame:
     """:func:`new_satellite_rows` reading only what the batch can match.
 
@@ -202,9 +175,7 @@ def new_satellite_rows_pruned(
         if any(d is None for d in dates):
             keep = keep | F.col(date_column).isNull()
         stored = stored.where(keep)
-    stored = stored.select(*SATELLITE_PAYLOAD)
-    payload = candidates.select(*[F.col(c).alias(f"_p_{c}") for c in SATELLITE_PAYLOAD]).distinct()
-    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in SATELLITE_PAYLOAD]
-    stored = stored.join(payload, cond, "left_semi")
-    return new_satellite_rows(candidates, stored)
-
+    stored = stored.select(*payload)
+    wanted = candidates.select(*[F.col(c).alias(f"_p_{c}") for c in payload]).distinct()
+    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in payload]
+    return new_satellite_rows(candidates, stored.join(wanted, cond, "left_semi"), payload)

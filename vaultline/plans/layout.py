@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.calendar import partition_date, period_start, period_tier
-
-PERIOD_COLUMN = "period"
+from vaultline.plans.tables import PERIOD_COLUMN
 
 
 def write_partitioned(df: DataFrame, path: str, ts_column: str, partition: str = "partition_date") -> None:

@@ -7,8 +7,8 @@ load leaves every table as it was.
 
 Incremental loads append only rows whose key (or, for the satellite, whose whole payload,
 NULLs equal) is not yet stored; existing rows keep their ``load_dt``, and a replay adds
-nothing. Every load has a number of its own and stores all rows that are unresolved after
-it; the next load retries those of the last one. Each write re-reads its targets, which
+nothing. Rows that can't resolve yet are written to a log once and taken up by the load that
+brings their group (see :mod:`vaultline.plans.held`). Each write re-reads its targets, which
 also cuts the lineage between loads.
 """
 
@@ -17,25 +17,31 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.audit import DEFAULT_SOURCE
-from vaultline.model import H_GROUPS, H_USERS, L_USER_GROUP, LOG_COLUMNS, S_AUTH_HISTORY, ddl
+from vaultline.functions.keys import hash_key
+from vaultline.model import GROUP_LOG, H_GROUPS, H_USERS, L_USER_GROUP, LOG_COLUMNS, S_AUTH_HISTORY, VAULT, TableSpec
 from vaultline.operators import vault as V
-from vaultline.plans.observe import observed_rows
+from vaultline.plans.held import QUARANTINE_TABLE, HeldRows, hold, load_number, release, start_anew
 from vaultline.plans.tables import (
-    partition_column,
+    PERIOD_COLUMN,
+    partition_values,
     read_parquet_or_empty,
     read_table,
+    stored_partition,
     table_path,
     write_by_batch,
     write_table,
 )
 
-QUARANTINE_TABLE = "quarantine"
 SERIES_TABLE = "series_groups"
-REPORT_NAMES = (H_USERS.name, H_GROUPS.name, L_USER_GROUP.name, S_AUTH_HISTORY.name, QUARANTINE_TABLE)
+REPORT_NAMES = (*(spec.name for spec in VAULT), QUARANTINE_TABLE)
+
+
+class NullKeyError(ValueError):
+    """Log rows lack a value that every vault row needs; nothing was written."""
 
 
 class UnresolvedRowsError(RuntimeError):
@@ -47,9 +53,11 @@ class UnresolvedRowsError(RuntimeError):
         super().__init__(f"refusing to load the vault: unresolved log rows ({detail})")
 
 
-def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def refuse_null_keys(log: DataFrame) -> None:
+    """Raise :class:`NullKeyError` if the log has a NULL in a required column, before any write."""
+    for f in GROUP_LOG.fields:
+        if f.required and not log.where(F.col(f.name).isNull()).isEmpty():
+            raise NullKeyError(f"refusing to load the vault: NULL in the log's {f.name}")
 
 
 def build_vault(
@@ -89,6 +97,7 @@ def refresh_vault(
     """
     if on_unresolved not in ("fail", "quarantine"):
         raise ValueError("on_unresolved must be 'fail' or 'quarantine'")
+    refuse_null_keys(log)
     # The known-group set (one row per group) feeds three outputs; checkpointing it to
     # the shared folder computes it once and keeps it if an executor is lost.
     known = V.known_group_keys(log).checkpoint()
@@ -97,21 +106,15 @@ def refresh_vault(
         if counts:
             raise UnresolvedRowsError(counts)
     tables = build_vault(log, load_dt, load_src, dedupe=dedupe, known_keys=known)
-    written: dict[str, int] = {}
-    for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY):
-        df, obs = _count(tables[spec.name], spec.name)
-        write_table(df, root, spec, "overwrite")
-        written[spec.name] = observed_rows(obs, tables[spec.name])
-    # A rebuild starts the numbers of loads anew; the next load retries these rows.
-    df, obs = _count(tables[QUARANTINE_TABLE], QUARANTINE_TABLE)
-    _write_held(df, root, 0, "rebuild", "static")
-    written[QUARANTINE_TABLE] = observed_rows(obs, tables[QUARANTINE_TABLE])
+    written = {spec.name: write_table(tables[spec.name], root, spec, "overwrite") for spec in VAULT}
+    start_anew(tables[QUARANTINE_TABLE], root)
+    written[QUARANTINE_TABLE] = HeldRows(spark, root).log().count()
     return written
 
 
 def read_vault(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four stored vault tables (empty where a table does not exist yet)."""
-    return {spec.name: read_table(spark, root, spec) for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY)}
+    return {spec.name: read_table(spark, root, spec) for spec in VAULT}
 
 
 def distinct_dates(rows: DataFrame, ts_column: str) -> list:
@@ -119,32 +122,6 @@ def distinct_dates(rows: DataFrame, ts_column: str) -> list:
     return [r["d"] for r in rows.select(F.to_date(ts_column).alias("d")).distinct().collect()]
 
 
-def _write_held(rows: DataFrame, root: str, load_id: int, load_name: str, mode: str) -> None:
-    """Store the rows unresolved after one load, replacing only what the same load stored."""
-    (
-        rows.withColumns({"load_id": F.lit(load_id).cast("bigint"), "load_name": F.lit(load_name)})
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("load_id", "load_name")
-        .parquet(table_path(root, QUARANTINE_TABLE))
-    )
-
-
-def held_rows(spark: SparkSession, root: str, load_name: str | None = None) -> tuple[DataFrame, int]:
-    """The rows that the last load left unresolved, and the number of the load to come.
-
-    A load repeated under its ``load_name`` gets the number it had, and the rows that were
-    held before it.
-    """
-    stored = read_parquet_or_empty(
-        spark, table_path(root, QUARANTINE_TABLE), ddl((*LOG_COLUMNS, "reason")) + ", load_id bigint, load_name string"
-    )
-    loads = {r["load_name"]: r["load_id"] for r in stored.select("load_id", "load_name").distinct().collect()}
-    number = loads.get(load_name, max(loads.values(), default=-1) + 1)
-    last = max((n for n in loads.values() if n < number), default=None)
-    return stored.where(F.col("load_id") == F.lit(last)).select(*LOG_COLUMNS, "reason"), number
-
-
 def _series_groups(batch_groups: DataFrame, stored: DataFrame, root: str, series: str, part: int) -> DataFrame:
     """New group rows of one part of a series that together counts as one load.
 
@@ -163,6 +140,37 @@ def _series_groups(batch_groups: DataFrame, stored: DataFrame, root: str, series
     return rows.join(stored, same, "left_anti")
 
 
+class DatedVault:
+    """The vault under one folder, its tables partitioned by date or rolled up into periods.
+
+    Each table is listed once per load, and new rows go where its partitioning puts them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, load_dt: dt.datetime, tables: tuple[TableSpec, ...] = VAULT):
+        self.root = root
+        self.as_of = load_dt.date()
+        self.stored = {spec.name: read_table(spark, root, spec, with_partition=True) for spec in tables}
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.stored[spec.name].select(*spec.columns)
+
+    def new_rows(self, rows: DataFrame, spec: TableSpec, dates: list[dt.date | None] | None = None) -> DataFrame:
+        """Rows that the stored table lacks; a satellite of events is read only where their ``dates`` may lie."""
+        stored = self.stored[spec.name]
+        if spec.primary_key:
+            return V.new_by_key_probing(rows, stored, spec.primary_key)
+        payload = (spec.row_key, *(c for c, _ in spec.attributes))
+        if dates is None or spec.partition_source not in payload:
+            return V.new_satellite_rows_pruned(rows, stored, payload=payload)
+        return V.new_satellite_rows_pruned(
+            rows, stored, date_column=stored_partition(stored, spec), dates=partition_values(dates), payload=payload
+        )
+
+    def append(self, rows: DataFrame, spec: TableSpec) -> int:
+        rolled_up = PERIOD_COLUMN in self.stored[spec.name].columns
+        return write_table(rows, self.root, spec, "append", as_of=self.as_of if rolled_up else None)
+
+
 def load_incremental(
     spark: SparkSession,
     log: DataFrame,
@@ -172,6 +180,8 @@ def load_incremental(
     *,
     series: str | None = None,
     part: int = 0,
+    load_name: str | None = None,
+    vault=None,
 ) -> dict[str, int]:
     """Append the new rows of ``log`` to the vault under ``root``; returns rows added.
 
@@ -183,50 +193,45 @@ def load_incremental(
 
     Parts of one ``series``, such as the batches of a stream, add up to what a single load
     of all their rows gives: each part counts its rows once, however often it is repeated.
+    ``load_name`` names the load in the log of held rows. ``vault`` says how the tables are
+    stored; by default, as :class:`DatedVault` finds them under ``root``.
     """
-    # Each stored table is listed once; the satellite keeps its date column for pruning.
-    existing = {spec.name: read_table(spark, root, spec) for spec in (H_USERS, H_GROUPS, L_USER_GROUP)}
-    stored_satellite = read_table(spark, root, S_AUTH_HISTORY, with_partition=True)
-    load_name = None if series is None else f"{series}-{part}"
-    held, number = held_rows(spark, root, load_name)
+    vault = vault or DatedVault(spark, root, load_dt)
+    load_name = load_name if series is None else f"{series}-{part}"
+    number = load_number(spark, root, load_name)
+    load_name = load_name or f"load-{number}"
+    held = HeldRows(spark, root, before=number)
     # The batch is read by six sub-plans; keep it for the length of this load (a lost
     # block is recomputed from its lineage).
     batch = log.select(*LOG_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        candidates = batch.unionByName(held.select(*LOG_COLUMNS))
-        known = V.known_group_keys(batch, existing[H_GROUPS.name]).checkpoint()
-        groups = V.hub_groups(batch, load_dt, load_src)
+        refuse_null_keys(batch)
+        hub = vault.read(H_GROUPS)
+        known = V.known_group_keys(batch, hub).checkpoint()
+        waiting = held.waiting().select(*LOG_COLUMNS).withColumn("hk_group_id", hash_key("group_id"))
+        released = waiting.select("hk_group_id").distinct().join(known, "hk_group_id", "left_semi").checkpoint()
+        candidates = batch.unionByName(waiting.join(released, "hk_group_id", "left_semi").select(*LOG_COLUMNS))
         unresolved = V.quarantine_rows(batch, known)
         if series is None:
-            groups = V.new_by_key_probing(groups, existing[H_GROUPS.name], "hk_group_id")
-            unresolved = unresolved.exceptAll(held)
+            unresolved = unresolved.exceptAll(held.unresolved())
+        newly_held = unresolved.checkpoint()
+        dates = distinct_dates(candidates, "datetime")
+        groups = V.hub_groups(batch, load_dt, load_src)
+        if series is None:
+            groups = vault.new_rows(groups, H_GROUPS, dates)
         else:
-            groups = _series_groups(groups, existing[H_GROUPS.name], root, series, part)
+            groups = _series_groups(groups, hub, root, series, part)
         new_rows = {
-            H_USERS.name: V.new_by_key_probing(V.hub_users(batch, load_dt, load_src), existing[H_USERS.name], "hk_user_id"),
-            H_GROUPS.name: groups,
-            L_USER_GROUP.name: V.new_by_key_probing(
-                V.link_rows(candidates, known, load_dt, load_src),
-                existing[L_USER_GROUP.name],
-                "hk_l_user_group_activity",
-            ),
-            S_AUTH_HISTORY.name: V.new_satellite_rows_pruned(
-                V.satellite_rows(candidates, known, load_dt, load_src),
-                stored_satellite,
-                date_column=partition_column(S_AUTH_HISTORY),
-                dates=distinct_dates(candidates, "datetime"),
-            ),
+            H_USERS: vault.new_rows(V.hub_users(batch, load_dt, load_src), H_USERS, dates),
+            H_GROUPS: groups,
+            L_USER_GROUP: vault.new_rows(V.link_rows(candidates, known, load_dt, load_src), L_USER_GROUP, dates),
+            S_AUTH_HISTORY: vault.new_rows(V.satellite_rows(candidates, known, load_dt, load_src), S_AUTH_HISTORY, dates),
         }
-        # Worked out before the hubs change, and stored last: a load that fails midway is
-        # repeated with the same held rows.
-        still_held = V.quarantine_rows(held.select(*LOG_COLUMNS), known).unionByName(unresolved).checkpoint()
-        added: dict[str, int] = {}
-        for spec in (H_USERS, H_GROUPS, L_USER_GROUP, S_AUTH_HISTORY):
-            df, obs = _count(new_rows[spec.name], spec.name)
-            write_table(df, root, spec, "append")
-            added[spec.name] = observed_rows(obs, new_rows[spec.name])
-        _write_held(still_held, root, number, load_name or f"load-{number}", "dynamic")
-        added[QUARANTINE_TABLE] = still_held.count()
+        added = {spec.name: vault.append(rows, spec) for spec, rows in new_rows.items()}
+        # Written last: a load that fails midway is repeated with the same held rows.
+        hold(newly_held, root, number, load_name)
+        release(released, root, number, load_name)
+        added[QUARANTINE_TABLE] = HeldRows(spark, root).unresolved().count()
         return added
     finally:
         batch.unpersist()

@@ -8,6 +8,7 @@ empty field is NULL. A line is refused for the first rule it breaks, in this ord
 ``bad_integer``   a BIGINT field that is not an optional ``-`` followed by digits, or is
                   out of the signed 64-bit range (spaces, ``+`` and decimals fail)
 ``too_long``      (only with ``on_overlong="reject"``) a text field over its length
+``bad_boolean``   a boolean field that is neither ``true`` nor ``false``, case ignored
 ``bad_timestamp`` a timestamp field not of the form ``YYYY-MM-DD[ T]HH:MM:SS[.f{1,6}]``
                   or not a real calendar date and time
 
@@ -65,7 +66,7 @@ def _raw_field(parts: Column, index: int) -> Column:
     return F.when(value != F.lit(""), value)
 
 
-def _integer_ok(raw: Column) -> Column:
+def integer_ok(raw: Column) -> Column:
     return raw.isNull() | (raw.rlike(INTEGER_PATTERN) & raw.try_cast("bigint").isNotNull())
 
 
@@ -73,14 +74,14 @@ def _timestamp_value(raw: Column) -> Column:
     return raw.try_cast("timestamp_ntz")
 
 
-def _timestamp_ok(raw: Column) -> Column:
+def timestamp_ok(raw: Column) -> Column:
     value = _timestamp_value(raw)
     return raw.isNull() | (
         raw.rlike(TIMESTAMP_PATTERN) & value.isNotNull() & (F.substring(raw, 1, 4) != F.lit("0000"))
     )
 
 
-def _boolean_ok(raw: Column) -> Column:
+def boolean_ok(raw: Column) -> Column:
     return raw.isNull() | F.lower(raw).isin("true", "false")
 
 
@@ -174,7 +175,7 @@ def parse_delimited(
         return [f for f in spec.fields if f.kind == kind]
 
     required_ok = _all([raw[f.name].isNotNull() for f in spec.fields if f.required])
-    integers_ok = _all([_integer_ok(raw[f.name]) for f in of_kind("bigint")])
+    integers_ok = _all([integer_ok(raw[f.name]) for f in of_kind("bigint")])
     lengths_ok = _all(
         [
             raw[f.name].isNull() | (F.length(raw[f.name]) <= f.max_length)
@@ -182,8 +183,8 @@ def parse_delimited(
             if f.max_length is not None
         ]
     )
-    timestamps_ok = _all([_timestamp_ok(raw[f.name]) for f in of_kind("timestamp")])
-    booleans_ok = _all([_boolean_ok(raw[f.name]) for f in of_kind("boolean")])
+    timestamps_ok = _all([timestamp_ok(raw[f.name]) for f in of_kind("timestamp")])
+    booleans_ok = _all([boolean_ok(raw[f.name]) for f in of_kind("boolean")])
 
     reason = (
         F.when(~count_ok, F.lit(REASON_FIELD_COUNT))
@@ -192,9 +193,9 @@ def parse_delimited(
     )
     if on_overlong == "reject":
         reason = reason.when(~lengths_ok, F.lit(REASON_TOO_LONG))
-    reason = reason.when(~timestamps_ok, F.lit(REASON_BAD_TIMESTAMP))
     if of_kind("boolean"):
         reason = reason.when(~booleans_ok, F.lit(REASON_BAD_BOOLEAN))
+    reason = reason.when(~timestamps_ok, F.lit(REASON_BAD_TIMESTAMP))
 
     is_header = F.lit(False)
     if skip_header:
