@@ -8,16 +8,21 @@ while writing, so a report costs no extra pass over the stored tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.config import fresh_folder
+from vaultline.functions.keys import hash_key
 from vaultline.jobs.ingest import parsed_group_log_sql as _parsed_sql
 from vaultline.jobs.common import AS_OF, REPORT_LOAD_DT, REPORT_LOAD_SRC, existing_vault, read, union_all
 from vaultline.jobs.vault import group_log
-from vaultline.model import COLUMN_TYPES, VAULT
+from vaultline.model import COLUMN_TYPES, H_GROUPS, H_USERS, L_USER_GROUP, LOG_COLUMNS, VAULT
+from vaultline.operators.vault import REASON_UNKNOWN_GROUP
 from vaultline.plans import layout as Y
+from vaultline.plans.bucketed import BucketedVault, separate_collisions
+from vaultline.plans.held import HeldRows
 from vaultline.plans.published import refresh_named_vault
 from vaultline.plans.side_load import load_side_vault
 from vaultline.plans.staging import STAGING_TABLE, load_side_feeds, refresh_staging
@@ -132,6 +137,58 @@ def incremental_load_report(
     return spark.createDataFrame([(name, int(added[name])) for name in REPORT_NAMES], "table_name string, rows_added bigint")
 
 
+def vault_distributed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the existing vault in buckets by key, load staging into it, and count each user's old and new groups.
+
+    Staging rows whose user or group shares its hash key with another one are set aside first.
+    """
+    root, run = fresh_folder(spark, "vault-by-key"), uuid.uuid4().hex[:8]
+    names = {spec.name: f"{spec.name}_by_key_{run}" for spec in VAULT}
+    vault = BucketedVault.store(existing_vault(spark, tables_dir), root, names)
+
+    def links() -> DataFrame:
+        return vault.read(L_USER_GROUP).groupBy("hk_user_id").agg(F.count(F.lit(1)).alias("links"))
+
+    before = links().checkpoint()
+    log = separate_collisions(group_log(spark, tables_dir), vault.read(H_USERS), vault.read(H_GROUPS), root)
+    load_incremental(spark, log, root, REPORT_LOAD_DT, REPORT_LOAD_SRC, vault=vault)
+    users = vault.read(H_USERS).select("hk_user_id").distinct()
+    both = users.join(before.withColumnRenamed("links", "kept_links"), "hk_user_id", "left").join(links(), "hk_user_id", "left")
+    both = both.na.fill(0, ["kept_links", "links"])
+    return both.select("hk_user_id", "kept_links", (F.col("links") - F.col("kept_links")).alias("added_links"))
+
+
+def quarters(log: DataFrame) -> tuple[list[dt.date], Column]:
+    """The calendar quarters of the log by their first days, and the quarter that each row arrives in.
+
+    Rows without a time arrive with the last quarter.
+    """
+    start = F.trunc("datetime", "quarter")
+    found = sorted(r["q"] for r in log.select(start.alias("q")).distinct().collect() if r["q"])
+    return found, F.coalesce(start, F.lit(found[-1] if found else None).cast("date"))
+
+
+def held_rows_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load staging quarter by quarter; every row ever held, when and why, and when it was released."""
+    root = fresh_folder(spark, "quarterly-vault")
+    log = group_log(spark, tables_dir)
+    found, quarter = quarters(log)
+    for day in found or [REPORT_LOAD_DT.date()]:
+        batch = log.where(quarter == F.lit(day)) if found else log
+        load_incremental(spark, batch, root, REPORT_LOAD_DT, REPORT_LOAD_SRC, load_name=day.isoformat())
+    held = HeldRows(spark, root)
+    rows = held.log().groupBy(*LOG_COLUMNS, "reason", "load_name").agg(F.count(F.lit(1)).alias("copies"))
+    rows = rows.withColumn("hk_group_id", F.when(F.col("reason") == REASON_UNKNOWN_GROUP, hash_key("group_id")))
+    released = held.releases().groupBy("hk_group_id").agg(F.min("load_name").alias("released"))
+    return rows.join(released, "hk_group_id", "left").select(
+        *LOG_COLUMNS,
+        "copies",
+        "reason",
+        F.col("load_name").cast("date").alias("held_quarter"),
+        F.col("released").cast("date").alias("released_quarter"),
+    )
+
+
 def side_feeds_report(spark: SparkSession, lines: DataFrame, root: str, load_dt: dt.datetime = REPORT_LOAD_DT) -> DataFrame:
     """Parse the side feeds among ``lines`` into typed tables, then load these into the vault under ``root``."""
     typed = load_side_feeds(spark, lines, f"{root}/side-feeds")
