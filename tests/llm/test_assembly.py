@@ -119,3 +119,15 @@ def test_very_long_texts_are_never_cut_inside_a_word():
     for text in ("word\n" * (STRETCH // 4), "word\té\t" * (STRETCH // 5), "x" * (STRETCH + 9) + " word", "é " + "x" * (2 * STRETCH)):
         whole = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         assert tokens._general(text) == whole.tobytes()
+
+
+def test_sparse_vectors_find_as_many_neighbours_as_there_are(spark):
+    r = np.random.default_rng(4)
+    rows = []
+    for i in range(4200):  # a few crowded directions and many lonely ones make leaves of very uneven size
+        vector = [0.0] * 16
+        vector[int(r.integers(0, 3)) if i % 10 else int(r.integers(3, 16))] = float(r.integers(1, 500))
+        rows.append((i, vector))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0, leaf_rows=64).groupBy("query_id").count().collect()
+    assert len(found) == 210 and {r["count"] for r in found} == {20}

@@ -4,7 +4,8 @@ Each tree halves the vectors again and again at the middle of their projection o
 between two of them. A query walks all trees at once: one priority queue holds the branches
 of every tree that it hasn't taken yet, nearest to its own side first, and gives the leaves
 in the order in which they are likeliest to hold neighbours. All vectors of those leaves
-are then scored exactly.
+are then scored exactly, in two rounds: the first looks into the likeliest quarter of the leaves
+and notes a score that enough vectors reach; the second returns only what reaches it too.
 
 The trees are fitted to a bounded sample, on which the number of leaves to visit is also
 set: the fewest that find the wanted share of true neighbours. Every vector is indexed.
@@ -13,7 +14,7 @@ set: the fewest that find the wanted share of true neighbours. Every vector is i
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,23 +55,31 @@ class Forest:
             out[:, t] = node - ((1 << self.depth) - 1) + (t << self.depth)
         return out
 
-    def search_order(self, x: np.ndarray, visits: int) -> np.ndarray:
-        """The first ``visits`` leaves of each vector, from one priority queue over all trees."""
+    def search_order(self, x: np.ndarray, visits: int, sizes: np.ndarray | None = None, wanted: int = 0) -> list[list[int]]:
+        """The leaves that each vector looks into, from one priority queue over all trees.
+
+        There are ``visits`` of them, or more where they hold too few vectors: with ``sizes``, the
+        vectors in each leaf, a search goes on until it has seen ``wanted`` different ones. Leaves
+        of one tree share no vector, so one tree must hold them.
+        """
         inner, trees = (1 << self.depth) - 1, len(self.planes)
         side = np.stack([x @ p[:inner].T - m[:inner] for p, m in zip(self.planes, self.middles, strict=True)], axis=1)
-        out = np.empty((len(x), visits), np.int64)
-        for row, margins in enumerate(side.tolist()):
+        held = [wanted] * self.leaves if sizes is None else sizes.tolist()
+        out = []
+        for margins in side.tolist():
             queue = [(-np.inf, t, 0) for t in range(trees)]
-            found = 0
-            while found < visits:
+            found: list[int] = []
+            seen = [0] * trees
+            while queue and (len(found) < visits or max(seen) < wanted):
                 far, t, node = heapq.heappop(queue)
                 while node < inner:
                     margin = margins[t][node]
                     right = margin > 0
                     heapq.heappush(queue, (max(far, abs(margin)), t, 2 * node + 2 - right))
                     node = 2 * node + 1 + right
-                out[row, found] = node - inner + (t << self.depth)
-                found += 1
+                found.append(node - inner + (t << self.depth))
+                seen[t] += held[found[-1]]
+            out.append(found)
         return out
 
 
@@ -97,7 +106,8 @@ def fit_forest(sample: np.ndarray, depth: int, neighbours: int, recall: float, s
     scores[np.arange(len(asked)), asked] = -np.inf
     near = np.argsort(-scores, axis=1)[:, :neighbours]
     place = np.empty((len(asked), forest.leaves), np.int64)
-    np.put_along_axis(place, forest.search_order(sample[asked], forest.leaves), np.arange(forest.leaves)[None], axis=1)
+    order = np.array(forest.search_order(sample[asked], forest.leaves))
+    np.put_along_axis(place, order, np.arange(forest.leaves)[None], axis=1)
     leaves = forest.leaves_of(sample)
     first = np.stack([place[i][leaves[near[i]]].min(axis=1) for i in range(len(asked))])
     visits = int(np.quantile(first, recall, method="higher")) + 1
@@ -163,63 +173,72 @@ def nearest_neighbours(
         sample = distinct.select("first", "vector").limit(1).toArrow()
     forest = fit_forest(_matrix(sample["vector"].combine_chunks()), depth, neighbours, recall)
 
-    def leaves(searching: bool):
+    def leaves(of: Callable[[np.ndarray], list[list[int]]]):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                x = _matrix(batch.column(1))
-                found = forest.search_order(x, forest.visits) if searching else forest.leaves_of(x)
-                ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * found.shape[1])
-                lists = pa.ListArray.from_arrays(ends, pa.array(found.ravel()))
+                lists = pa.array(of(_matrix(batch.column(1))), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["first", "vector", "leaves"])
 
         return find
 
     kinds = f"first {id_type}, vector {rows.schema['vector'].dataType.simpleString()}, leaves array<long>"
     points = distinct.select("first", "vector")
+    placed = stored(points.mapInArrow(leaves(lambda x: forest.leaves_of(x).tolist()), kinds), "placed-vectors")
+    # One number per leaf, of which there are at most as many as the sample has rows.
+    sizes = np.zeros(forest.leaves, np.int64)
+    for row in placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
+        sizes[row["leaf"]] = row["count"]
     questions = points.join(asking.select("first").distinct(), "first", "left_semi")
+    search = leaves(lambda x: forest.search_order(x, forest.visits, sizes, wanted))
+    questions = stored(questions.mapInArrow(search, kinds), "searches")
     # Leaves that outgrow one task are dealt over blocks, and so are the queries that visit them.
     blocks = max(1, -(-total * TREES // (forest.leaves * 4 * leaf_rows)))
     groups = max(1, -(-asking.count() * forest.visits // (forest.leaves * 4 * leaf_rows)))
 
     def dealt(table: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        return table.select(
-            "first",
-            "vector",
-            F.explode("leaves").alias("leaf"),
-            F.pmod(F.xxhash64("first", F.lit(5)), F.lit(count)).alias(own),
-        ).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>")))
+        return table.withColumns(
+            {"leaf": F.explode("leaves"), own: F.pmod(F.xxhash64("first", F.lit(5)), F.lit(count))}
+        ).drop("leaves").withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>")))
 
     key = ["leaf", "block", "group"]
-    members = dealt(points.mapInArrow(leaves(False), kinds), "block", blocks, "group", groups)
-    visitors = dealt(questions.mapInArrow(leaves(True), kinds), "group", groups, "block", blocks)
-
-    def score(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        found = found.sort_values("first")
-        ids = found["first"].to_numpy()
-        x = np.array(found["vector"].tolist(), float)
-        for at in range(0, len(asked) if len(found) else 0, 512):
-            some = asked.iloc[at : at + 512]
-            scores = np.array(some["vector"].tolist(), float) @ x.T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :wanted]
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "query": np.repeat(some["first"].to_numpy(), best.shape[1]),
-                        "first": ids[best].ravel(),
-                        "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                    }
-                )
-            )
-        return pd.concat(parts) if parts else pd.DataFrame({"query": [], "first": [], "score": []})
-
-    scored = (
-        members.groupBy(*key)
-        .cogroup(visitors.groupBy(*key))
-        .applyInPandas(score, f"query {id_type}, first {id_type}, score double")
-        .groupBy("query", "first")
-        .agg(F.max("score").alias("score"))
-    )
+
+    def best_of(asked: DataFrame, most: int) -> DataFrame:
+        """The ``most`` nearest vectors of each leaf for each query in ``asked`` that reach its score ``least``."""
+
+        def score(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+            parts = [pd.DataFrame({"query": [], "first": [], "score": []})]
+            found = found.sort_values("first")
+            ids = found["first"].to_numpy()
+            x = np.array(found["vector"].tolist(), float)
+            for at in range(0, len(asked) if len(found) else 0, 512):
+                some = asked.iloc[at : at + 512]
+                y = np.array(some["vector"].tolist(), float)
+                best = np.argsort(-(y @ x.T), axis=1, kind="stable")[:, :most]
+                row, column = np.repeat(np.arange(len(y)), best.shape[1]), best.ravel()
+                # The product above may round by the shape of its blocks; this sum never does.
+                scores = (y[row] * x[column]).sum(axis=1)
+                near = scores >= some["least"].to_numpy()[row]
+                rows = {"query": some["first"].to_numpy()[row], "first": ids[column], "score": scores}
+                parts.append(pd.DataFrame({name: values[near] for name, values in rows.items()}))
+            return pd.concat(parts[1:] or parts)
+
+        members = dealt(placed, "block", blocks, "group", groups)
+        visitors = dealt(asked, "group", groups, "block", blocks)
+        found = members.groupBy(*key).cogroup(visitors.groupBy(*key))
+        return found.applyInPandas(score, f"query {id_type}, first {id_type}, score double")
+
+    early = max(1, -(-forest.visits // 4))
+    some = min(wanted, 1 + -(-2 * wanted // early))
+    lowest = F.lit(float("-inf"))
+    opening = questions.withColumns({"leaves": F.slice("leaves", 1, early), "least": lowest})
+    opened = stored(best_of(opening, some).groupBy("query", "first").agg(F.max("score").alias("score")), "first-round")
+    # The lowest of enough scores that different vectors reach: nothing below it can be in the result.
+    ranked = Window.partitionBy("query").orderBy(F.desc("score"))
+    reached = opened.withColumn("turn", F.row_number().over(ranked)).filter(F.col("turn") == wanted)
+    reached = reached.select(F.col("query").alias("first"), F.col("score").alias("reached"))
+    # Every leaf is looked into again with the known score, since the first round took few of each.
+    closing = questions.join(reached, "first", "left").withColumn("least", F.coalesce("reached", lowest)).drop("reached")
+    scored = best_of(closing, wanted).groupBy("query", "first").agg(F.max("score").alias("score"))
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     top = stored(scored.withColumn("turn", F.row_number().over(nearest)).filter(F.col("turn") <= wanted), "nearest-vectors")
     # Per distinct query vector: the ids of its nearest vectors, one more than wanted since the
