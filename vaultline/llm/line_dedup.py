@@ -28,6 +28,8 @@ from vaultline.llm.steps import stored
 BLANKS = " \t\n\x0b\f\r"
 # One place in so many is an anchor.
 ANCHOR_EVERY = 8
+# Hexadecimal digits of a word's hash.
+WIDTH = 16
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -45,9 +47,16 @@ def _hashes(text: str) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), r"\s+"), lambda word: F.xxhash64(word))
 
 
-def _run(hashes: Column, start: Column, length: Column | int) -> Column:
+def _spelled(hashes: Column) -> Column:
+    """The hashes as one binary value, ``WIDTH`` bytes each. Stretches of it are hashed at once, far faster than arrays."""
+    # The top bit is set, so that every hash has all its digits.
+    return F.array_join(F.transform(hashes, lambda h: F.hex(h.bitwiseOR(F.lit(-(1 << 63))))), "").cast("binary")
+
+
+def _run(spelled: Column, start: Column, length: Column | int) -> Column:
     """The hash of ``length`` words from the word ``start``, counted from 0."""
-    return F.xxhash64(F.slice(hashes, start + 1, length))
+    size = length * WIDTH if isinstance(length, Column) else F.lit(length * WIDTH)
+    return F.xxhash64(F.substring(spelled, start * WIDTH + 1, size))
 
 
 def _stretches(texts: DataFrame, words: int) -> DataFrame:
@@ -61,11 +70,13 @@ def _stretches(texts: DataFrame, words: int) -> DataFrame:
 
     def anchors(h: Column) -> Column:
         """Places of anchors, between the places before the first word and after the last half window."""
-        places = F.sequence(F.lit(0), F.size(h) - half)
-        chosen = F.filter(
-            places,
-            lambda i: F.get(h, i).bitwiseXOR(F.shiftright(F.get(h, i + (half - 1)), 7)).bitwiseAND(F.lit(ANCHOR_EVERY - 1)) == 0,
-        )
+
+        def one(word: Column, i: Column) -> Column:
+            # The second word is looked up only where the first one fits; past the end there is none.
+            fits = (word.bitwiseAND(F.lit(3)) == 0) & (F.get(h, i + (half - 1)).bitwiseAND(F.lit(ANCHOR_EVERY // 4 - 1)) == 0)
+            return F.when(fits, i)
+
+        chosen = F.array_compact(F.transform(h, one))
         return F.concat(F.array(F.lit(-1)), chosen, F.array(F.size(h) - half + 1))
 
     def filled(places: Column) -> Column:
@@ -78,19 +89,19 @@ def _stretches(texts: DataFrame, words: int) -> DataFrame:
 
         return F.flatten(F.transform(places, one))
 
-    def hashed(h: Column, places: Column) -> Column:
+    def hashed(h: Column, spelled: Column, places: Column) -> Column:
         def one(at: Column, i: Column) -> Column:
             start = F.greatest(F.get(places, i - 1) + 1, at - reach)
             more = F.least(at, F.size(h) - words) - start
             found = F.struct(
-                start.alias("start"), more.alias("more"), _run(h, at, half).alias("mark"), _run(h, start, more + words).alias("key")
+                start.alias("start"), more.alias("more"), _run(spelled, at, half).alias("mark"), _run(spelled, start, more + words).alias("key")
             )
             return F.when((i > 0) & (more >= 0), found)
 
         return F.array_compact(F.transform(places, one))
 
     def of_text(h: Column) -> Column:
-        found = _with(anchors(h), lambda a: _with(filled(a), lambda places: hashed(h, places)))
+        found = _with(anchors(h), lambda a: _with(filled(a), lambda places: _with(_spelled(h), lambda b: hashed(h, b, places))))
         return F.when(F.size(h) >= words, found)
 
     return _rows(texts, _with(_hashes("text"), of_text))
@@ -122,14 +133,14 @@ def repeated_words(texts: DataFrame, words: int) -> DataFrame:
         .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "more")).alias("ends"))
     )
 
-    def each_window(h: Column) -> Column:
+    def each_window(spelled: Column) -> Column:
         def of_end(end: Column) -> Column:
             starts = F.sequence(end["start"], end["start"] + end["more"])
-            return F.transform(starts, lambda s: F.struct(s.alias("start"), F.lit(0).alias("more"), _run(h, s, words).alias("key")))
+            return F.transform(starts, lambda s: F.struct(s.alias("start"), F.lit(0).alias("more"), _run(spelled, s, words).alias("key")))
 
         return F.flatten(F.transform("ends", of_end))
 
-    windows = stored(_rows(texts.join(open_ends, "id"), _with(_hashes("text"), each_window)), "end-windows")
+    windows = stored(_rows(texts.join(open_ends, "id"), _with(_spelled(_hashes("text")), each_window)), "end-windows")
     first_windows = stored(windows.groupBy("key").agg(first, F.count("*").alias("n")).filter("n > 1"), "first-windows")
     later = _later(candidates, firsts, ["mark", "key"]).unionByName(_later(windows, first_windows, ["key"]))
     # Where a passage overlaps its own repeat, the words of the first one stay.
