@@ -73,7 +73,7 @@ def _stretches(texts: DataFrame, words: int) -> DataFrame:
 
         def one(word: Column, i: Column) -> Column:
             # The second word is looked up only where the first one fits; past the end there is none.
-            fits = (word.bitwiseAND(F.lit(3)) == 0) & (F.get(h, i + (half - 1)).bitwiseAND(F.lit(ANCHOR_EVERY // 4 - 1)) == 0)
+            fits = (word.bitwiseAND(F.lit(1)) == 0) & (F.get(h, i + (half - 1)).bitwiseAND(F.lit(ANCHOR_EVERY // 2 - 1)) == 0)
             return F.when(fits, i)
 
         chosen = F.array_compact(F.transform(h, one))
@@ -98,7 +98,7 @@ def _stretches(texts: DataFrame, words: int) -> DataFrame:
             )
             return F.when((i > 0) & (more >= 0), found)
 
-        return F.array_compact(F.transform(places, one))
+        return F.transform(places, one)  # places without a window give NULL, which _rows leaves out
 
     def of_text(h: Column) -> Column:
         found = _with(anchors(h), lambda a: _with(filled(a), lambda places: _with(_spelled(h), lambda b: hashed(h, b, places))))
