@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from vaultline.config import fresh_folder
 from vaultline.jobs.common import read, union_all
 from vaultline.model import GROUP_LOG
-from vaultline.plans.staging import load_side_feeds, parse_group_log
-from vaultline.sources.delimited import STATUS_REJECTED, accepted_rows, rejected_lines
+from vaultline.plans.staging import REJECT_TABLE, load_side_feeds, parse_group_log, refresh_staging
+from vaultline.sources.delimited import STATUS_REJECTED, accepted_rows
 from vaultline.sources.landing import FEEDS, select_feeds
 from vaultline.sources.side_feeds import SIDE_FEEDS, parse_side_feed, side_feed_fields, side_feed_table
 
@@ -44,8 +44,12 @@ def csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group-log lines that fail validation, exactly as stored, with the first reason."""
-    return rejected_lines(parse_group_log(landing(spark, tables_dir)))
+    """Group-log lines that fail validation, exactly as stored, with the first reason.
+
+    They are read back from the reject table, which every run replaces along with staging.
+    """
+    staged = refresh_staging(spark, landing(spark, tables_dir), fresh_folder(spark, "staging"), names={REJECT_TABLE: "latest_group_log_rej"})
+    return staged.read(spark, REJECT_TABLE)
 
 
 def csv_load_header_skip(spark: SparkSession, tables_dir: str) -> DataFrame:

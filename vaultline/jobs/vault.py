@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, tables_dir)``; ``tables_dir`` holds ``group_log.parquet`` and, for
 jobs that compare with an existing warehouse, ``vault_h_users``, ``vault_h_groups``,
-``vault_l_user_group`` and ``vault_s_auth_history``. Jobs here build DataFrames and
-write nothing; the loaders in :mod:`vaultline.plans.vault_load` write them.
+``vault_l_user_group`` and ``vault_s_auth_history``. Most jobs here only build DataFrames;
+the loaders in :mod:`vaultline.plans.vault_load` write them.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.config import fresh_folder
 from vaultline.functions.keys import hash_key, hash_key_sql, pair_key_sql
 from vaultline.jobs.common import REPORT_LOAD_DT, REPORT_LOAD_SRC, existing_vault, read
 from vaultline.model import LOG_COLUMNS
@@ -18,6 +19,7 @@ from vaultline.operators import invitations, membership
 from vaultline.operators import lookups as L
 from vaultline.operators import profiling as P
 from vaultline.operators import vault as V
+from vaultline.plans.held import HeldRows, start_anew
 
 
 def group_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +70,10 @@ def sat_auth_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows that cannot resolve to both hubs, with the reason."""
-    log = group_log(spark, tables_dir)
-    return V.quarantine_rows(log, V.known_group_keys(log))
+    """Staging rows that cannot resolve to both hubs, with the reason, read back from their side table."""
+    log, root = group_log(spark, tables_dir), fresh_folder(spark, "quarantine")
+    start_anew(V.quarantine_rows(log, V.known_group_keys(log)), root)
+    return HeldRows(spark, root).log().select(*LOG_COLUMNS, "reason")
 
 
 def hub_users_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
