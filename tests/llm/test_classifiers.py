@@ -18,6 +18,7 @@ from vaultline.llm.toxicity import (
     THREAT,
     clause_score,
     fit_toxicity_model,
+    measures,
     toxicity_of,
 )
 
@@ -52,12 +53,26 @@ def test_language_without_labels_is_undetermined(spark):
 
 def test_grammar_weighs_clauses():
     def score(*symbols):
-        return clause_score([(s, 1.0) for s in symbols])
+        return clause_score([(s, 1.0) for s in symbols])[0]
 
     assert score(TARGET, OTHER, INSULT) > score(OTHER, INSULT) > score(NEGATION, OTHER, INSULT) > 0
     assert score(REPORT, TARGET, INSULT) < score(TARGET, INSULT)
     assert score(INSULT, TARGET) == pytest.approx(score(TARGET, INSULT))
     assert score(THREAT) == 0 < score(TARGET, THREAT)
+    assert score(THREAT, TARGET) == score(THREAT, OTHER, OTHER, TARGET) == score(TARGET, THREAT)
+    assert score(THREAT, *[OTHER] * 9, TARGET) == score(NEGATION, THREAT, TARGET) == 0
+
+
+def test_clauses_go_on_across_pieces():
+    # Made-up abuse: only the words in this table carry a meaning for the grammar.
+    meaning = {"you": (TARGET, 1.0), "never": (NEGATION, 1.0), "said": (REPORT, 1.0), "kill": (THREAT, 1.0), "grobnik": (INSULT, 3.0)}
+    rng = random.Random(5)
+    for _ in range(200):
+        words = rng.choices([*meaning, "river", "house"], k=rng.randrange(40))
+        text = "".join(w + rng.choice([" ", " ", " ", ". ", "!\n", "2", ";"]) for w in words)
+        whole = measures(text, lambda w: meaning.get(w, (OTHER, 1.0)))
+        for length in (1, 7, 50):
+            assert measures(text, lambda w: meaning.get(w, (OTHER, 1.0)), length) == pytest.approx(whole)
 
 
 def test_toxicity_learns_insults(spark):

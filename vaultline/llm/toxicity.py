@@ -7,7 +7,8 @@ after the other, and are composed into a single one before use:
 * *negation* softens an insult or a threat that closely follows a negation;
 * *reported speech* softens those that follow a verb of saying;
 * *address* scores what is left: an insult aimed at somebody counts more than one in
-  passing, and a threat counts only when it is aimed at somebody.
+  passing, and a threat counts only when it is aimed at somebody, who may be named before
+  it or within the next few words.
 
 Which words insult is learned from labelled texts, in any language: whole words and word
 beginnings that occur in toxic texts far more often than chance allows, with the log of
@@ -38,9 +39,11 @@ NEGATIONS = "not never no isn aren nicht kein keine nie pas jamais aucun nunca j
 REPORTS = "said says wrote called quoted claimed sagte sagt schrieb nannte dit disait écrit dijo dice escribió llamó"
 THREATS = "kill hurt destroy burn beat stab shoot töten umbringen verprügeln tuer frapper brûler matar golpear quemar"
 
-CLAUSE = re.compile(r"[^.!?;\n]+")
+CLAUSE_END = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+")
+WORD_END = re.compile(r"[\W\d_]")
 PIECE = 1 << 18
+CLAUSE_START = (0, 1.0)  # state of the grammar, weight of the last insult or threat
 
 
 @dataclass(frozen=True)
@@ -84,19 +87,28 @@ def _softening(trigger: int, reach: int) -> Transducer:
     return Transducer(moves, {state: max(0, state - 1) for state in range(reach + 1)})
 
 
-def _address() -> Transducer:
-    """States: 0 nothing yet, 1 somebody addressed, 2 an insult and nobody addressed so far."""
-    moves = {}
-    for state in range(3):
-        moves[(state, INSULT)] = (2 if state == 0 else state, INSULT, 1.5 if state == 1 else 1.0)
-        moves[(state, SOFT_INSULT)] = (state, SOFT_INSULT, 0.4)
-        moves[(state, THREAT)] = (state, THREAT, 1.0 if state == 1 else 0.0)
-        moves[(state, SOFT_THREAT)] = (state, SOFT_THREAT, 0.0)
-        moves[(state, TARGET)] = (1, TARGET, 0.5 if state == 2 else 0.0)
-    return Transducer(moves, {})
+def _address(reach: int) -> Transducer:
+    """Who is addressed: nobody so far (with or without an insult, and with a threat that
+    still waits ``reach`` words or less for its target), or somebody."""
+    addressed = 2 * (reach + 1)
+    moves = {
+        (addressed, INSULT): (addressed, INSULT, 1.5),
+        (addressed, SOFT_INSULT): (addressed, SOFT_INSULT, 0.4),
+        (addressed, THREAT): (addressed, THREAT, 1.0),
+    }
+    falls = {addressed: addressed}
+    for waiting in range(reach + 1):
+        for insulted in (0, 1):
+            state, later = 2 * waiting + insulted, 2 * max(0, waiting - 1)
+            falls[state] = later + insulted
+            moves[(state, INSULT)] = (later + 1, INSULT, 1.0)
+            moves[(state, SOFT_INSULT)] = (later + insulted, SOFT_INSULT, 0.4)
+            moves[(state, THREAT)] = (2 * reach + insulted, THREAT, 0.0)
+            moves[(state, TARGET)] = (addressed, TARGET, 0.5 * insulted + 1.0 * (waiting > 0))
+    return Transducer(moves, falls)
 
 
-GRAMMAR = compose(compose(_softening(NEGATION, 2), _softening(REPORT, 8)), _address())
+GRAMMAR = compose(compose(_softening(NEGATION, 2), _softening(REPORT, 8)), _address(4))
 
 
 @dataclass(frozen=True)
@@ -124,41 +136,45 @@ def _reader(terms: dict[str, float]):
     return read
 
 
-def clause_score(symbols: list[tuple[int, float]]) -> float:
-    """The weight of one clause: what the grammar gives each word times the word's own weight."""
-    state, total, last = 0, 0.0, 1.0
+def clause_score(symbols: list[tuple[int, float]], begun: tuple[int, float] = CLAUSE_START) -> tuple[float, tuple[int, float]]:
+    """The weight of a clause: what the grammar gives each word times the word's own weight.
+
+    Also returns how far the grammar got, from which the rest of the clause can go on.
+    """
+    (state, last), total = begun, 0.0
     for symbol, weight in symbols:
         last = weight if symbol in (INSULT, THREAT) else last
         state, _, factor = GRAMMAR.step(state, symbol)
         if factor:
             total += factor * last
-    return total
+    return total, (state, last)
 
 
-def _pieces(text: str):
-    """A text in pieces that end at a line or word end where there is one."""
+def _pieces(text: str, length: int):
+    """A text in pieces of about ``length`` characters that never end inside a word."""
     at = 0
     while at < len(text):
-        end = at + PIECE
-        if end < len(text):
-            cut = max(text.rfind("\n", at, end), text.rfind(" ", at, end))
-            end = cut + 1 if cut > at else end
+        end = WORD_END.search(text, at + length)
+        end = end.start() if end else len(text)
         yield text[at:end]
         at = end
 
 
-def measures(text: str, read) -> tuple[float, float]:
-    """Summed clause weights of a text, and its number of words."""
-    score, words = 0.0, 0
-    for piece in _pieces(text.lower()):
+def measures(text: str, read, piece_length: int = PIECE) -> tuple[float, float]:
+    """Summed clause weights of a text, and its number of words.
+
+    Long texts are read in pieces to bound memory; a clause goes on in the next piece, so
+    the pieces' length doesn't change the result.
+    """
+    score, words, begun = 0.0, 0, CLAUSE_START
+    for piece in _pieces(text.lower(), piece_length):
         found = WORD.findall(piece)
         words += len(found)
-        if all(read(w)[0] < THREAT for w in set(found)):
+        if len(text) <= piece_length and all(read(w)[0] < THREAT for w in set(found)):
             continue
-        for clause in CLAUSE.findall(piece):
-            symbols = [read(w) for w in WORD.findall(clause)]
-            if any(s >= THREAT for s, _ in symbols):
-                score += clause_score(symbols)
+        for i, clause in enumerate(CLAUSE_END.split(piece)):
+            weight, begun = clause_score([read(w) for w in WORD.findall(clause)], CLAUSE_START if i else begun)
+            score += weight
     return score, float(words)
 
 
