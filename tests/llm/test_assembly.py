@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vaultline.llm.mixing import mix_plan, mixed_documents
+from vaultline.llm.mixing import mix_plan, mixed_documents, permuted
 from vaultline.llm.neighbours import nearest_neighbours
 from vaultline.llm.packing import pack_documents, sum_of_squares
 from vaultline.llm.url_rules import judge_urls
@@ -48,6 +48,18 @@ def test_packing_is_an_exact_round_trip(spark):
     assert pack_documents(table.limit(0), path).count() == 0
 
 
+def test_permutation_of_blocks():
+    for blocks in (1, 2, 3, 17, 1000, 99_991):
+        for turn in (0, 1):
+            slots = np.arange(blocks) + turn * blocks
+            assert sorted(permuted(slots, np.full(blocks, blocks), 7)) == list(range(blocks))
+    slots = np.arange(1_000_000) + 5_000_000_000
+    found = permuted(slots, np.full(len(slots), 12_000_000_000), 7)
+    assert len(np.unique(found)) == len(slots) and found.min() >= 0 and found.max() < 12_000_000_000
+    # Neighbouring slots take blocks at distances that hardly ever repeat.
+    assert len(np.unique(np.diff(found))) > 0.99 * len(slots)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, ["b", "a", None, "c"][i % 4], None if i == 8 else " ".join(f"w{i}x{k}" for k in range(i % 90))) for i in range(800)]
     table = spark.createDataFrame(rows, "doc_id long, source string, text string").selectExpr("*", "1 as size", "2 as start")

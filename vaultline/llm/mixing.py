@@ -89,7 +89,7 @@ def _slots(plan: pd.DataFrame, spark, seed: int, shard_slots: int) -> DataFrame:
     limits = spark.createDataFrame(plan[["source_no", "slots"]])
     ranges = (
         drawn.withColumn("end", F.sum("n").over(so_far))
-        .join(F.broadcast(limits), "source_no")  # one row per source
+        .join(limits, "source_no")
         .select(
             "source_no",
             F.least(F.col("end") - F.col("n"), "slots").alias("first"),
@@ -100,15 +100,43 @@ def _slots(plan: pd.DataFrame, spark, seed: int, shard_slots: int) -> DataFrame:
     return ranges.select("source_no", F.explode(F.sequence("first", F.col("end") - 1)).alias("slot"))
 
 
-def _permuted(slot: Column, blocks: Column, seed: int) -> Column:
+def _scrambled(x: np.ndarray) -> np.ndarray:
+    """A pseudorandom number for each 64-bit number (the last step of the splitmix64 generator)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def permuted(slots: np.ndarray, blocks: np.ndarray, seed: int) -> np.ndarray:
     """Block of each slot: a permutation of 0 to ``blocks - 1``, another for each pass.
 
-    Multiplying by a prime permutes the numbers below any size that the prime does not
-    divide; of two primes, one always serves sizes under their product.
+    A Feistel network: a number is split into two digits, each moved in turn by a
+    pseudorandom amount that depends on the other. The digits span up to one row more than
+    ``blocks``; a number that lands there goes through the network again.
     """
-    turn, at = F.floor(slot / blocks), F.pmod(slot, blocks)
-    factor = F.when(F.pmod(F.lit(1_000_000_007), blocks) != 0, F.lit(1_000_000_007)).otherwise(F.lit(998_244_353))
-    return F.pmod(at * F.pmod(factor, blocks) + F.pmod(F.xxhash64(blocks, turn, F.lit(seed)), blocks), blocks)
+    size = blocks.astype(np.uint64)
+    turn, at = np.divmod(slots.astype(np.uint64), size)
+    width = np.ceil(np.sqrt(size.astype(float))).astype(np.uint64)
+    height = (size + width - np.uint64(1)) // width
+    key = _scrambled(turn + _scrambled(size + np.uint64(seed)))
+    todo = np.arange(len(at))
+    while len(todo):
+        w, h, k = width[todo], height[todo], key[todo]
+        high, low = np.divmod(at[todo], w)
+        for step in range(3):
+            low = (low + _scrambled(high ^ _scrambled(k + np.uint64(2 * step))) % w) % w
+            high = (high + _scrambled(low ^ _scrambled(k + np.uint64(2 * step + 1))) % h) % h
+        at[todo] = high * w + low
+        todo = todo[at[todo] >= size[todo]]
+    return at.astype(np.int64)
+
+
+def _block_of(slot: str, blocks: str, seed: int) -> Column:
+    @F.arrow_udf("long")
+    def block(slots: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array(permuted(slots.to_numpy(), sizes.to_numpy(), seed))
+
+    return block(slot, blocks)
 
 
 def mix_plan(
@@ -154,7 +182,7 @@ def mix_plan(
 
     schema = "source string, source_no long, source_size long, target double, block long, blocks long"
     rows = plan[["source", "source_no", "size", "target", "block", "blocks"]].astype(object).values.tolist()
-    about = F.broadcast(spark.createDataFrame(rows, schema))  # one row per source
+    about = spark.createDataFrame(rows, schema)
     placed = sized.join(about, sized["source"].eqNullSafe(about["source"])).select("id", "size", "source_no")
     numbered = about.drop("source")
 
@@ -163,7 +191,7 @@ def mix_plan(
     else:
         slots = _slots(plan, spark, seed, shard_slots).join(numbered, "source_no")
         times = (
-            slots.withColumn("block_no", _permuted(F.col("slot"), F.col("blocks"), seed))
+            slots.withColumn("block_no", _block_of("slot", "blocks", seed))
             .groupBy("source_no", "block_no")
             .agg(F.count("*").alias("times"))
         )
