@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultline.jobs.loads import time_batches
-from vaultline.model import LOG_COLUMNS
+from vaultline.model import LOG_COLUMNS, VAULT
 from vaultline.plans.vault_load import (
     UnresolvedRowsError,
+    append_to_table,
     load_in_batches,
     load_incremental,
     read_vault,
@@ -81,6 +82,19 @@ def test_incremental_replay_adds_nothing_and_keeps_load_times(spark, scratch):
     assert [r[0] for r in times] == [LOAD_DT]
 
 
+def test_single_tables_take_new_rows_once(spark, scratch):
+    for spec in VAULT:
+        assert append_to_table(spark, _log(spark, LOG[:1]), scratch, spec, LOAD_DT).count() == 1
+    later = dt.datetime(2024, 9, 1)
+    added = {s.name: append_to_table(spark, _log(spark, LOG), scratch, s, later).collect() for s in VAULT}
+    assert {r.user_id for r in added["h_users"]} == {11, 12} and added["h_groups"] == []
+    assert [r.hk_l_user_group_activity for r in added["l_user_group_activity"]] == [hk(hk(11), hk(1))]
+    assert [(r.event, r.load_dt) for r in added["s_auth_history"]] == [("add", later)]
+    assert all(append_to_table(spark, _log(spark, LOG), scratch, s, later).isEmpty() for s in VAULT)
+    users = {(r.user_id, r.load_dt) for r in read_vault(spark, scratch)["h_users"].collect()}
+    assert users == {(10, LOAD_DT), (11, later), (12, later)}
+
+
 def test_held_rows_resolve_when_their_group_arrives(spark, scratch):
     load_incremental(spark, _log(spark, LOG), scratch, LOAD_DT)
     later = [(2, 13, None, "create", T(2024, 2, 1))]

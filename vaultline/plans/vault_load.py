@@ -237,6 +237,24 @@ def load_incremental(
         batch.unpersist()
 
 
+def append_to_table(
+    spark: SparkSession, log: DataFrame, root: str, spec: TableSpec, load_dt: dt.datetime, load_src: str = DEFAULT_SOURCE
+) -> DataFrame:
+    """Append to one stored vault table the rows of ``log`` that it lacks; returns these rows.
+
+    For loads that refresh a single table; :func:`load_incremental` keeps all four in step. A
+    group is known if it is created in ``log`` or in the stored group hub. Rows of the log
+    that cannot resolve are passed over. Loading the same log again appends nothing.
+    """
+    vault = DatedVault(spark, root, load_dt, tuple({H_GROUPS.name: H_GROUPS, spec.name: spec}.values()))
+    rows = build_vault(log, load_dt, load_src, known_keys=V.known_group_keys(log, vault.read(H_GROUPS)))[spec.name]
+    dates = None if spec.primary_key else distinct_dates(rows, spec.partition_source)
+    # Kept in the checkpoint folder: compared once, before the stored table grows.
+    added = vault.new_rows(rows, spec, dates).select(*spec.columns).checkpoint()
+    vault.append(added, spec)
+    return added
+
+
 def stored_counts(spark: SparkSession, root: str) -> dict[str, int]:
     """Rows currently stored in each vault table."""
     return {name: df.count() for name, df in read_vault(spark, root).items()}
