@@ -89,6 +89,12 @@ def test_repairs_are_the_cheapest(spark):
         assert found[c].repaired_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_a_turn_delivered_twice_keeps_its_first_copy(spark):
+    rows = [(c, t, "user" if t % 2 == 0 else "assistant", f"Turn {t}.") for c in range(20) for t in (0, 1, 1, 1, 2, 3)]
+    found = repair_summaries(spark.createDataFrame(rows, TURNS)).collect()
+    assert [(r.audit, r.duplicate, r.cost) for r in found] == [("KKDDKK", 2, 8)] * 20
+
+
 def test_a_long_conversation_and_an_empty_table(spark):
     rows = [(1, i, "user" if i % 2 == 0 else "assistant", f"Turn {i}." + " word" * (i % 50) + ".") for i in range(30_000)]
     table = spark.createDataFrame([*rows, (2, 0, "user", "z" * 3_000_000)], TURNS)

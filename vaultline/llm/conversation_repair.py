@@ -166,7 +166,9 @@ def _streamed(turns: DataFrame, steps, schema: str, id_column: str, rows_per_bat
     # The same partitions serve the search for repeated turns.
     same = Window.partitionBy("id", "role", "text").orderBy(F.col("turn").asc_nulls_first())
     rows = rows.withColumn("again", F.row_number().over(same) > 1)
-    rows = rows.sortWithinPartitions("id", F.col("turn").desc_nulls_last(), F.desc("role"), F.desc("text"))
+    # Among equal rows of one turn, the one that isn't a repeat is the first of them.
+    order = (F.col("turn").desc_nulls_last(), *(F.desc(c) for c in ("role", "text", "again")))
+    rows = rows.sortWithinPartitions("id", *order)
     fields = turns.sparkSession.createDataFrame([], schema).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
