@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultline.jobs import quality, vault
+from vaultline.operators.lookups import link_lookup
 from vaultline.operators import profiling as P
 from vaultline.operators import vault as V
 
@@ -81,3 +82,31 @@ def test_dedup_happens_before_the_join(spark, small_tables):
         assert join_at >= 0
         # The distinct sits below the join on the log side.
         assert "Aggregate [" in plan[join_at:]
+
+
+def test_link_lookup_moves_the_log_once(spark, small_tables):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = vault.link_lookup(spark, small_tables)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    steps = [step for step in plan.split("\n\n") if " Exchange\n" in step]
+    assert len([step for step in steps if "event#" in step]) == 1
+
+
+def test_link_lookup_equals_left_joins_where_keys_repeat(spark):
+    log = spark.createDataFrame(
+        [(g, u, None, "add", None) for g in (1, 2, 3) for u in (10, 11, 12, None)] * 2,
+        "group_id long, user_id long, user_id_from long, event string, datetime timestamp_ntz",
+    )
+    users = spark.createDataFrame([(10, 100), (10, 100), (11, 110), (11, 111), (None, 120)], "user_id long, hk_user_id long")
+    groups = spark.createDataFrame([(1, 1000), (1, 1000), (2, 2000), (2, 2001)], "group_id long, hk_group_id long")
+    links = [(100, 1000, 1), (100, 1000, 2), (110, 1000, 3), (110, 2000, 4), (110, 2001, 4), (111, 2000, 5), (111, 2001, 6), (120, 1000, 7)]
+    link = spark.createDataFrame(links, "hk_user_id long, hk_group_id long, hk_l_user_group_activity long")
+    found = [(r.group_id, r.user_id, r.hk_l_user_group_activity) for r in link_lookup(log, users, groups, link).collect()]
+    expected = {(1, 10): {1, 2}, (1, 11): {3, None}, (2, 11): {4, 5, 6}}
+    rows = [(g, u, k) for g in (1, 2, 3) for u in (10, 11, 12, None) for k in expected.get((g, u), {None})]
+    assert sorted(found, key=str) == sorted(rows, key=str)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.model import LOG_COLUMNS
@@ -27,20 +27,43 @@ def hub_lookup(log: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataF
 def link_lookup(
     log: DataFrame, h_users: DataFrame, h_groups: DataFrame, link: DataFrame
 ) -> DataFrame:
-    """Attach the link key to each log row through both hubs, then remove duplicate rows.
+    """Attach the link key to each log row through both hubs, without duplicate rows.
 
-    The result is deduplicated anyway, so duplicate log rows are removed first: the joins
-    then see each distinct row once, which also shrinks hot groups before they shuffle.
+    The link keys of a pair depend on its user and group alone, so they are looked up from the
+    link's side. The log moves once, by user and group: duplicates go and keys come where it then lies.
     """
-    with_hubs = hub_lookup(log.select(*LOG_COLUMNS).distinct(), h_users, h_groups)
-    links = link.select("hk_user_id", "hk_group_id", "hk_l_user_group_activity").where(
-        F.col("hk_user_id").isNotNull() & F.col("hk_group_id").isNotNull()
-    )
-    return (
-        with_hubs.join(links, ["hk_user_id", "hk_group_id"], "left")
-        .select(*LOG_COLUMNS, "hk_l_user_group_activity")
-        .distinct()
+    rows = log.select(*LOG_COLUMNS).repartition("user_id", "group_id").distinct()
+    keys = link_keys_of_pairs(h_users, h_groups, link)
+    return rows.join(keys, ["user_id", "group_id"], "left").select(*LOG_COLUMNS, "hk_l_user_group_activity")
+
+
+def link_keys_of_pairs(h_users: DataFrame, h_groups: DataFrame, link: DataFrame) -> DataFrame:
+    """``user_id, group_id, hk_l_user_group_activity``: the distinct link keys of every linked pair.
+
+    A business key may have several hub keys. Where not all of a pair's combinations are linked,
+    it also has a row with a NULL link key, as left joins through both hubs give.
+    """
+
+    def hub_keys(hub: DataFrame, business_key: str, key: str, count: str) -> DataFrame:
+        rows = hub.select(business_key, key).where(F.col(business_key).isNotNull()).repartition(business_key).distinct()
+        return rows.withColumn(count, F.count(F.lit(1)).over(Window.partitionBy(business_key)))
+
+    combination, key = F.struct("hk_user_id", "hk_group_id"), F.struct("hk_l_user_group_activity")
+    pairs = (
+        link.select("hk_user_id", "hk_group_id", "hk_l_user_group_activity")
+        .join(hub_keys(h_users, "user_id", "hk_user_id", "user_keys"), "hk_user_id")
+        .join(hub_keys(h_groups, "group_id", "hk_group_id", "group_keys"), "hk_group_id")
+        .repartition("user_id", "group_id")
+        .groupBy("user_id", "group_id")
+        .agg(
+            F.collect_set(key).alias("keys"),
+            F.size(F.collect_set(combination)).alias("linked"),
+            F.first(F.col("user_keys") * F.col("group_keys")).alias("combinations"),
+        )
     )
+    no_key = F.array(F.struct(F.lit(None).cast("bigint").alias("hk_l_user_group_activity")))
+    keys = F.when(F.col("linked") < F.col("combinations"), F.array_union("keys", no_key)).otherwise(F.col("keys"))
+    return pairs.select("user_id", "group_id", F.inline(keys))
 
 
 def one_business_key(hub: DataFrame, key: str, business_key: str) -> DataFrame:
