@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from vaultline.jobs.loads import time_batches
 from vaultline.model import LOG_COLUMNS, VAULT
+from vaultline.operators import vault as V
+from vaultline.plans import vault_load
 from vaultline.plans.vault_load import (
     UnresolvedRowsError,
     append_to_table,
@@ -195,3 +197,22 @@ def test_every_held_row_arrives_once_its_group_is_created(spark, scratch):
     assert {hk(hk(u), hk(2)) for u in (12, 13, 20, 21)} <= links
     again = load_incremental(spark, create, scratch, LOAD_DT)
     assert again == {"h_users": 0, "h_groups": 0, "l_user_group_activity": 0, "s_auth_history": 0, "quarantine": 1}
+
+
+def test_large_and_small_batches_give_the_same_vault(spark, tmp_path, monkeypatch):
+    """Late creations, resent rows and repeated loads, with every batch taken as few rows and as many."""
+    day = [dt.datetime(2022, m, 1) for m in range(1, 7)]
+    first = [(1, 10, None, "create", day[0]), (1, 11, 10, "add", day[0]), (2, 10, None, "add", day[0]), (3, None, None, "add", day[1])]
+    second = [(2, 12, None, "create", day[2]), (2, 10, None, "add", day[0]), (1, 11, 10, "add", day[0]), (1, 12, None, "add", None)]
+    columns = "group_id long, user_id long, user_id_from long, event string, datetime timestamp_ntz"
+    batches = [spark.createDataFrame(rows, columns) for rows in (first, second, second)]
+    joins = []
+    monkeypatch.setattr(V, "new_by_key_probing", lambda *a, f=V.new_by_key_probing: joins.append(a[2]) or f(*a))
+    for few_rows in (10, -1):
+        monkeypatch.setattr(vault_load, "FEW_ROWS", few_rows)
+        joins.clear()
+        sizes = vault_load.load_in_batches(spark, batches, str(tmp_path / str(few_rows)), LOAD_DT)
+        found = [tuple(s[n] for n in ("h_users", "h_groups", "l_user_group_activity", "s_auth_history", "unresolved")) for s in sizes]
+        assert found == [(2, 1, 2, 2, 2), (3, 2, 5, 5, 1), (3, 2, 5, 5, 1)]
+        # Many rows are not computed a second time to probe the stored tables.
+        assert bool(joins) == (few_rows > 0)

@@ -105,11 +105,11 @@ def satellite_rows(
 
 def quarantine_rows(log: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Unresolved log rows, repeats kept, with ``reason`` ``null_user`` or ``unknown_group``."""
-    # A group is looked up once, however many rows it has; only rows of unknown groups join.
-    keyed = log.withColumn("hk_group_id", hash_key("group_id"))
-    unknown = keyed.select("hk_group_id").distinct().join(known_keys, "hk_group_id", "left_anti")
+    # A group is hashed and looked up once, however many rows it has; only rows of unknown groups join.
+    groups = log.select("group_id").distinct().withColumn("hk_group_id", hash_key("group_id"))
+    unknown = groups.join(known_keys, "hk_group_id", "left_anti").select("group_id")
     no_user = log.where(F.col("user_id").isNull()).withColumn("reason", F.lit(REASON_NULL_USER))
-    no_group = keyed.where(F.col("user_id").isNotNull()).join(unknown, "hk_group_id", "left_semi")
+    no_group = log.where(F.col("user_id").isNotNull()).join(unknown, "group_id", "left_semi")
     no_group = no_group.withColumn("reason", F.lit(REASON_UNKNOWN_GROUP))
     return no_user.select(*LOG_COLUMNS, "reason").unionByName(no_group.select(*LOG_COLUMNS, "reason"))
 
@@ -145,16 +145,25 @@ def new_satellite_rows(
 
 
 def new_by_key_probing(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """:func:`new_by_key` for a batch that is usually small beside the stored table.
+    """:func:`new_by_key` for a batch that is small beside the stored table.
 
     The stored table is first reduced to the batch's keys. Where those are few, Spark
-    broadcasts them by their measured size and never shuffles the stored table.
+    broadcasts them by their measured size and never shuffles the stored table. The
+    candidates are computed twice, which a large batch can't afford.
     """
     keys = candidates.select(key).where(F.col(key).isNotNull()).distinct()
     seen = existing.select(key).join(keys, key, "left_semi")
     return candidates.where(F.col(key).isNotNull()).join(seen, key, "left_anti")
 
 
+def on_dates(existing: DataFrame, date_column: str, dates: list) -> DataFrame:
+    """The stored rows whose partition column has one of ``dates``; other directories aren't read."""
+    keep = F.col(date_column).isin([d for d in dates if d is not None])
+    if any(d is None for d in dates):
+        keep = keep | F.col(date_column).isNull()
+    return existing.where(keep)
+
+
 def new_satellite_rows_pruned(
     candidates: DataFrame,
     existing: DataFrame,
@@ -169,12 +178,7 @@ def new_satellite_rows_pruned(
     date partition column and the batch's dates, the stored satellite is pruned to those
     directories.
     """
-    stored = existing
-    if date_column is not None and dates is not None:
-        keep = F.col(date_column).isin([d for d in dates if d is not None])
-        if any(d is None for d in dates):
-            keep = keep | F.col(date_column).isNull()
-        stored = stored.where(keep)
+    stored = existing if date_column is None or dates is None else on_dates(existing, date_column, dates)
     stored = stored.select(*payload)
     wanted = candidates.select(*[F.col(c).alias(f"_p_{c}") for c in payload]).distinct()
     cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in payload]

@@ -41,7 +41,9 @@ class BucketedVault:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.table(self.names[spec.name]).select(*spec.columns)
 
-    def new_rows(self, rows: DataFrame, spec: TableSpec, dates: list[dt.date | None] | None = None) -> DataFrame:
+    def new_rows(
+        self, rows: DataFrame, spec: TableSpec, dates: list[dt.date | None] | None = None, *, few: bool = True
+    ) -> DataFrame:
         """Rows that the stored table lacks. The bucket column takes part, so stored rows stay in place."""
         if spec.primary_key:
             on = list(dict.fromkeys([spec.bucket_column, spec.primary_key]))

@@ -37,6 +37,8 @@ from vaultline.plans.tables import (
 )
 
 SERIES_TABLE = "series_groups"
+# Up to this many rows are few enough to broadcast their keys or events.
+FEW_ROWS = 500_000
 REPORT_NAMES = (*(spec.name for spec in VAULT), QUARANTINE_TABLE)
 
 
@@ -154,17 +156,25 @@ class DatedVault:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.stored[spec.name].select(*spec.columns)
 
-    def new_rows(self, rows: DataFrame, spec: TableSpec, dates: list[dt.date | None] | None = None) -> DataFrame:
-        """Rows that the stored table lacks; a satellite of events is read only where their ``dates`` may lie."""
+    def new_rows(
+        self, rows: DataFrame, spec: TableSpec, dates: list[dt.date | None] | None = None, *, few: bool = True
+    ) -> DataFrame:
+        """Rows that the stored table lacks; a satellite of events is read only where their ``dates`` may lie.
+
+        For ``few`` rows the stored table is probed and stays where it is. Many rows are computed
+        only once, and they stay in place if few stored ones can match them.
+        """
         stored = self.stored[spec.name]
-        if spec.primary_key:
-            return V.new_by_key_probing(rows, stored, spec.primary_key)
         payload = (spec.row_key, *(c for c, _ in spec.attributes))
-        if dates is None or spec.partition_source not in payload:
-            return V.new_satellite_rows_pruned(rows, stored, payload=payload)
-        return V.new_satellite_rows_pruned(
-            rows, stored, date_column=stored_partition(stored, spec), dates=partition_values(dates), payload=payload
-        )
+        if not spec.primary_key and dates is not None and spec.partition_source in payload:
+            stored = V.on_dates(stored, stored_partition(stored, spec), partition_values(dates))
+        if not few and stored.count() <= FEW_ROWS:
+            stored = F.broadcast(stored)
+        if spec.primary_key:
+            new_by_key = V.new_by_key_probing if few else V.new_by_key
+            return new_by_key(rows, stored, spec.primary_key)
+        new_by_payload = V.new_satellite_rows_pruned if few else V.new_satellite_rows
+        return new_by_payload(rows, stored, payload=payload)
 
     def append(self, rows: DataFrame, spec: TableSpec) -> int:
         rolled_up = PERIOD_COLUMN in self.stored[spec.name].columns
@@ -205,6 +215,7 @@ def load_incremental(
     # block is recomputed from its lineage).
     batch = log.select(*LOG_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        few = batch.count() <= FEW_ROWS
         refuse_null_keys(batch)
         hub = vault.read(H_GROUPS)
         known = V.known_group_keys(batch, hub).checkpoint()
@@ -215,17 +226,25 @@ def load_incremental(
         if series is None:
             unresolved = unresolved.exceptAll(held.unresolved())
         newly_held = unresolved.checkpoint()
-        dates = distinct_dates(candidates, "datetime")
+        dates = distinct_dates(batch, "datetime")
         groups = V.hub_groups(batch, load_dt, load_src)
         if series is None:
-            groups = vault.new_rows(groups, H_GROUPS, dates)
+            groups = vault.new_rows(groups, H_GROUPS, dates, few=few)
         else:
             groups = _series_groups(groups, hub, root, series, part)
+        # Rows held earlier may be of any date. Events of their groups are compared on their own, so
+        # that all others are compared only with stored events of the batch's dates.
+        others = known.join(released, "hk_group_id", "left_anti")
+        events = vault.new_rows(V.satellite_rows(batch, others, load_dt, load_src), S_AUTH_HISTORY, dates, few=few)
+        if not released.isEmpty():
+            late = V.satellite_rows(candidates, released, load_dt, load_src).checkpoint()
+            late_dates = distinct_dates(late, S_AUTH_HISTORY.partition_source)
+            events = events.unionByName(vault.new_rows(late, S_AUTH_HISTORY, late_dates, few=late.count() <= FEW_ROWS))
         new_rows = {
-            H_USERS: vault.new_rows(V.hub_users(batch, load_dt, load_src), H_USERS, dates),
+            H_USERS: vault.new_rows(V.hub_users(batch, load_dt, load_src), H_USERS, dates, few=few),
             H_GROUPS: groups,
-            L_USER_GROUP: vault.new_rows(V.link_rows(candidates, known, load_dt, load_src), L_USER_GROUP, dates),
-            S_AUTH_HISTORY: vault.new_rows(V.satellite_rows(candidates, known, load_dt, load_src), S_AUTH_HISTORY, dates),
+            L_USER_GROUP: vault.new_rows(V.link_rows(candidates, known, load_dt, load_src), L_USER_GROUP, dates, few=few),
+            S_AUTH_HISTORY: events,
         }
         added = {spec.name: vault.append(rows, spec) for spec, rows in new_rows.items()}
         # Written last: a load that fails midway is repeated with the same held rows.
@@ -250,7 +269,7 @@ def append_to_table(
     rows = build_vault(log, load_dt, load_src, known_keys=V.known_group_keys(log, vault.read(H_GROUPS)))[spec.name]
     dates = None if spec.primary_key else distinct_dates(rows, spec.partition_source)
     # Kept in the checkpoint folder: compared once, before the stored table grows.
-    added = vault.new_rows(rows, spec, dates).select(*spec.columns).checkpoint()
+    added = vault.new_rows(rows, spec, dates, few=log.count() <= FEW_ROWS).select(*spec.columns).checkpoint()
     vault.append(added, spec)
     return added
 
