@@ -216,3 +216,8 @@ def test_large_and_small_batches_give_the_same_vault(spark, tmp_path, monkeypatc
         assert found == [(2, 1, 2, 2, 2), (3, 2, 5, 5, 1), (3, 2, 5, 5, 1)]
         # Many rows are not computed a second time to probe the stored tables.
         assert bool(joins) == (few_rows > 0)
+
+
+def test_a_log_of_one_period_is_one_batch(spark):
+    log = spark.createDataFrame([(dt.datetime(2022, 1, 5),), (None,)], "datetime timestamp_ntz")
+    assert [batch.count() for batch in time_batches(log, [])] == [2]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.config import fresh_folder
@@ -158,23 +158,18 @@ def vault_distributed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("hk_user_id", "kept_links", (F.col("links") - F.col("kept_links")).alias("added_links"))
 
 
-def quarters(log: DataFrame) -> tuple[list[dt.date], Column]:
-    """The calendar quarters of the log by their first days, and the quarter that each row arrives in.
-
-    Rows without a time arrive with the last quarter.
-    """
-    start = F.trunc("datetime", "quarter")
-    found = sorted(r["q"] for r in log.select(start.alias("q")).distinct().collect() if r["q"])
-    return found, F.coalesce(start, F.lit(found[-1] if found else None).cast("date"))
+def quarters(log: DataFrame) -> list[dt.date]:
+    """The calendar quarters of the log by their first days."""
+    return sorted(r["q"] for r in log.select(F.trunc("datetime", "quarter").alias("q")).distinct().collect() if r["q"])
 
 
 def held_rows_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load staging quarter by quarter; every row ever held, when and why, and when it was released."""
     root = fresh_folder(spark, "quarterly-vault")
     log = group_log(spark, tables_dir)
-    found, quarter = quarters(log)
-    for day in found or [REPORT_LOAD_DT.date()]:
-        batch = log.where(quarter == F.lit(day)) if found else log
+    found = quarters(log) or [REPORT_LOAD_DT.date()]
+    # Split by plain bounds on the time, so that each load reads only the parts of the log that may hold its rows.
+    for day, batch in zip(found, time_batches(log, [dt.datetime(d.year, d.month, 1) for d in found[1:]]), strict=True):
         load_incremental(spark, batch, root, REPORT_LOAD_DT, REPORT_LOAD_SRC, load_name=day.isoformat())
     held = HeldRows(spark, root)
     rows = held.log().groupBy(*LOG_COLUMNS, "reason", "load_name").agg(F.count(F.lit(1)).alias("copies"))
@@ -212,7 +207,7 @@ def time_batches(log: DataFrame, bounds=BATCH_BOUNDS) -> list[DataFrame]:
             cond = cond & (ts >= F.lit(lower))
         batches.append(log.where(cond))
         lower = b
-    batches.append(log.where(ts.isNull() | (ts >= F.lit(lower))))
+    batches.append(log if lower is None else log.where(ts.isNull() | (ts >= F.lit(lower))))
     return batches
 
 
