@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 
 from vaultline.llm.exact_dedup import combine, exact_duplicates, fingerprint, normalised
-from vaultline.llm.line_dedup import without_repeats
+from vaultline.llm.line_dedup import _stretches, without_repeats
 from vaultline.llm.near_dedup import near_duplicates
 
 RNG = random.Random(4)
@@ -136,3 +136,9 @@ def test_passages_inside_lines_go_word_by_word(spark):
         assert got[i].text.split() == [w for at, w in enumerate(text.split()) if at not in gone[i]]
         assert got[i].words_removed == len(gone[i])
     assert [len(line.split()) for line in got[3].text.split("\n")] == [20, 5, 6, 8]
+
+
+def test_passages_are_hashed_in_compiled_code(spark, capsys):
+    _stretches(spark.createDataFrame([(1, _prose(60))], "id long, text string"), 50).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Generate " in line]
+    assert steps and all("*(" in line.split("Generate ")[0] for line in steps)

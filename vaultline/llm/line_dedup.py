@@ -28,8 +28,6 @@ from vaultline.llm.steps import stored
 BLANKS = " \t\n\x0b\f\r"
 # One place in so many is an anchor.
 ANCHOR_EVERY = 8
-# Hexadecimal digits of a word's hash.
-WIDTH = 16
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,79 +35,63 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _rows(texts: DataFrame, structs: Column) -> DataFrame:
-    """``id`` and the fields of each struct. An outer generator works ``structs`` out once, not again in a filter."""
-    return texts.select("id", F.inline_outer(structs)).filter("start is not null")
-
-
 def _hashes(text: str) -> Column:
     """The hash of every word of a text."""
-    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), r"\s+"), lambda word: F.xxhash64(word))
-
+    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), r"\s+"), lambda word: F.xxhash64(word)).alias("hashes")
 
-def _spelled(hashes: Column) -> Column:
-    """The hashes as one binary value, ``WIDTH`` bytes each. Stretches of it are hashed at once, far faster than arrays."""
-    # The top bit is set, so that every hash has all its digits.
-    return F.array_join(F.transform(hashes, lambda h: F.hex(h.bitwiseOR(F.lit(-(1 << 63))))), "").cast("binary")
 
-
-def _run(spelled: Column, start: Column, length: Column | int) -> Column:
-    """The hash of ``length`` words from the word ``start``, counted from 0."""
-    size = length * WIDTH if isinstance(length, Column) else F.lit(length * WIDTH)
-    return F.xxhash64(F.substring(spelled, start * WIDTH + 1, size))
+def _run(start: Column, length: Column | int) -> Column:
+    """The hashes of ``length`` words from the word ``start``, counted from 0."""
+    return F.slice("hashes", start + 1, length)
 
 
 def _stretches(texts: DataFrame, words: int) -> DataFrame:
     """``id, start, more, mark, key``: the windows of every text, by stretches with one mark.
 
     A stretch has the windows that start at ``start`` and at the ``more`` words after it;
-    ``key`` is the hash of all its words.
+    ``mark`` and ``key`` together are the hash of all its words.
     """
     half = max(words // 2, 1)
     reach = words - half
+    hashes, at, before, start = F.col("hashes"), F.col("at"), F.col("before"), F.col("start")
+    last = F.size(hashes) - words
+
+    def anchor(i: Column) -> Column:
+        # The second word is looked up only where the first one fits.
+        return (F.get(hashes, i).bitwiseAND(F.lit(1)) == 0) & (F.get(hashes, i + (half - 1)).bitwiseAND(F.lit(ANCHOR_EVERY // 2 - 1)) == 0)
+
+    # The place after the last half window closes the list.
+    places = F.concat(F.filter(F.sequence(F.lit(0), last + reach), anchor), F.array(last + reach + 1))
+    # Only hashes and places are worked out per text; what follows is compiled code over rows.
+    # Outer generators work their arrays out once, not again in a filter.
+    anchors = (
+        texts.select("id", _hashes("text"))
+        .select("id", "hashes", F.when(F.size(hashes) >= words, places).alias("places"))
+        .select("id", "hashes", "places", F.posexplode_outer("places").alias("i", "at"))
+        .select("id", "hashes", "at", F.coalesce(F.get("places", F.col("i") - 1), F.lit(-1)).alias("before"))
+    )
+    # A window that has no anchor is its own.
+    alone = F.when(at - before > reach + 1, F.sequence(before + 1, at - reach - 1)).otherwise(F.array().cast("array<int>"))
+    starts = F.concat(alone, F.array(F.greatest(before + 1, at - reach)))
+    is_alone = start + reach < at
+    # What follows the words of the mark, up to the end of the last window.
+    rest = _run(at + half, start + F.col("more") + reach - at)
+    return (
+        anchors.select("id", "hashes", "at", F.explode_outer(starts).alias("start"))
+        .select("id", "hashes", "start", F.when(is_alone, start).otherwise(at).alias("at"), F.when(is_alone, 0).otherwise(F.least(at, last) - start).alias("more"))
+        .filter("more >= 0")  # texts shorter than a window have none
+        .select("id", "start", "more", F.xxhash64(_run(at, half)).alias("mark"), F.xxhash64(at - start, _run(start, at - start), rest).alias("key"))
+    )
 
-    def anchors(h: Column) -> Column:
-        """Places of anchors, between the places before the first word and after the last half window."""
-
-        def one(word: Column, i: Column) -> Column:
-            # The second word is looked up only where the first one fits; past the end there is none.
-            fits = (word.bitwiseAND(F.lit(1)) == 0) & (F.get(h, i + (half - 1)).bitwiseAND(F.lit(ANCHOR_EVERY // 2 - 1)) == 0)
-            return F.when(fits, i)
-
-        chosen = F.array_compact(F.transform(h, one))
-        return F.concat(F.array(F.lit(-1)), chosen, F.array(F.size(h) - half + 1))
-
-    def filled(places: Column) -> Column:
-        """The places, and the start of each window that has no anchor: it is its own."""
-
-        def one(at: Column, i: Column) -> Column:
-            before = F.get(places, i - 1)
-            alone = F.sequence(before + 1, at - reach - 1)
-            return F.when(at - before > reach + 1, F.concat(alone, F.array(at))).otherwise(F.array(at))
-
-        return F.flatten(F.transform(places, one))
-
-    def hashed(h: Column, spelled: Column, places: Column) -> Column:
-        def one(at: Column, i: Column) -> Column:
-            start = F.greatest(F.get(places, i - 1) + 1, at - reach)
-            more = F.least(at, F.size(h) - words) - start
-            found = F.struct(
-                start.alias("start"), more.alias("more"), _run(spelled, at, half).alias("mark"), _run(spelled, start, more + words).alias("key")
-            )
-            return F.when((i > 0) & (more >= 0), found)
-
-        return F.transform(places, one)  # places without a window give NULL, which _rows leaves out
-
-    def of_text(h: Column) -> Column:
-        found = _with(anchors(h), lambda a: _with(filled(a), lambda places: _with(_spelled(h), lambda b: hashed(h, b, places))))
-        return F.when(F.size(h) >= words, found)
 
-    return _rows(texts, _with(_hashes("text"), of_text))
+def _built(side: DataFrame) -> DataFrame:
+    """The smaller side of a join, with one row per key: a hash table of it spares sorting the other side."""
+    return side.hint("shuffle_hash")
 
 
 def _later(found: DataFrame, firsts: DataFrame, by: list[str]) -> DataFrame:
     """``id, start, more, first``: what occurs in ``found`` after its first place."""
-    return found.join(firsts.select(*by, "first"), by).filter(F.struct("id", "start") > F.col("first")).select("id", "start", "more", "first")
+    return found.join(_built(firsts.select(*by, "first")), by).filter(F.struct("id", "start") > F.col("first")).select("id", "start", "more", "first")
 
 
 def repeated_words(texts: DataFrame, words: int) -> DataFrame:
@@ -124,7 +106,7 @@ def repeated_words(texts: DataFrame, words: int) -> DataFrame:
     # The counts are written out, so that the joins shuffle both sides themselves and a very
     # common key can be split over tasks.
     common = stored(stretches.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "common-marks")
-    candidates = stored(stretches.join(common, "mark"), "candidate-stretches")
+    candidates = stored(stretches.join(_built(common), "mark"), "candidate-stretches")
     firsts = stored(candidates.groupBy("mark", "key").agg(first, F.max("more").alias("more")), "first-stretches")
     mixed = stored(firsts.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "mixed-marks")
     open_ends = (
@@ -132,15 +114,14 @@ def repeated_words(texts: DataFrame, words: int) -> DataFrame:
         .groupBy(F.col("first.id").alias("id"))
         .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "more")).alias("ends"))
     )
-
-    def each_window(spelled: Column) -> Column:
-        def of_end(end: Column) -> Column:
-            starts = F.sequence(end["start"], end["start"] + end["more"])
-            return F.transform(starts, lambda s: F.struct(s.alias("start"), F.lit(0).alias("more"), _run(spelled, s, words).alias("key")))
-
-        return F.flatten(F.transform("ends", of_end))
-
-    windows = stored(_rows(texts.join(open_ends, "id"), _with(_spelled(_hashes("text")), each_window)), "end-windows")
+    windows = (
+        texts.join(_built(open_ends), "id")
+        .select("id", _hashes("text"), "ends")
+        .select("id", "hashes", F.inline_outer("ends").alias("first_start", "more"))
+        .select("id", "hashes", F.explode_outer(F.sequence("first_start", F.col("first_start") + F.col("more"))).alias("start"))
+        .select("id", "start", F.lit(0).alias("more"), F.xxhash64(_run(F.col("start"), words)).alias("key"))
+    )
+    windows = stored(windows, "end-windows")
     first_windows = stored(windows.groupBy("key").agg(first, F.count("*").alias("n")).filter("n > 1"), "first-windows")
     later = _later(candidates, firsts, ["mark", "key"]).unionByName(_later(windows, first_windows, ["key"]))
     # Where a passage overlaps its own repeat, the words of the first one stay.
@@ -205,7 +186,7 @@ def without_repeats(
     removed = stored(removed, "repeated-runs")
     new = {"words_removed", "lines_removed", "repeats_of", "emptied"}
     old = documents.select(*[c for c in documents.columns if c not in new])
-    joined = old.join(removed, old[id_column] == removed["__id"], "left").withColumn(
+    joined = old.join(_built(removed), old[id_column] == removed["__id"], "left").withColumn(
         "__text", F.when(F.col("__n") > 0, _without(text_column, "__runs")).otherwise(F.col(text_column))
     )
     lines = F.lit(r"\S[^\n]*")
